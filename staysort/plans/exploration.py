@@ -248,23 +248,15 @@ def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = TB.distinct_impressions(spark, data_dir)
     cols = _numeric_columns(rows, EXCLUDED_FROM_NUMERIC | {"click_bool", "booking_bool"})
-    agg = rows.agg(
-        *[E.pearson(c, "click_bool").alias(f"c_{c}") for c in cols],
-        *[E.pearson(c, "booking_bool").alias(f"b_{c}") for c in cols],
+    long = _unpivot(rows, cols, keep=["click_bool", "booking_bool"])
+    # One group per column: a handful of moment sums each, combined map-side.
+    corr = long.groupBy("column_name").agg(
+        E.pearson("value", "click_bool").alias("corr_click"),
+        E.pearson("value", "booking_bool").alias("corr_booking"),
     )
-    long = agg.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"c_{c}").alias("corr_click"), F.col(f"b_{c}").alias("corr_booking"))
-                    for c in cols
-                ]
-            )
-        ).alias("kv")
-    ).select("kv.*")
     # One row per column: the ranking window is tiny.
     w = Window.orderBy(F.abs("corr_click").desc_nulls_last(), F.col("column_name").asc())
-    return long.withColumn("rank", F.row_number().over(w).cast("int"))
+    return corr.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas functions), once per session.
+
+    The package folder is zipped below the work folder and handed to
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    target = base.removeprefix("file:") if is_local_path(base) else tempfile.mkdtemp(prefix="staysort-py-")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, f"staysort-{uuid.uuid4().hex[:8]}"), "zip", os.path.dirname(root), "staysort")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
