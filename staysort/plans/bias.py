@@ -37,7 +37,7 @@ def ips_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _rows(spark, data_dir)
+    rows = TB.staged(_rows(spark, data_dir))
     return PP.add_ips_weights(rows, PP.fit_propensity(rows))
 
 

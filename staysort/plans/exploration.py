@@ -226,7 +226,7 @@ def competitor_rate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = TB.distinct_impressions(spark, data_dir)
+    rows = TB.staged(TB.distinct_impressions(spark, data_dir))
     cols = _numeric_columns(rows)
     long = _unpivot(rows, cols)
     stats = long.groupBy("column_name").agg(

@@ -15,8 +15,8 @@ from staysort.sources import tables as TB
 
 
 def prepared_impressions(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
-    """Distinct labelled rows, filled, with price_log and price_rank_in_query (lazy, not written)."""
-    return PR.prepare(TB.distinct_impressions(spark, data_dir), exact=exact)
+    """Distinct labelled rows, filled, with price_log and price_rank_in_query (not written)."""
+    return PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir)), exact=exact)
 
 
 def prepare_impressions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def prepare_impressions(spark: SparkSession, data_dir: str, output: str | None =
 def prepare_unlabelled_impressions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Prepare the searches still to be ranked (medians from this table itself) and write them."""
     out = output or scratch_path(spark, "prepared_unlabelled")
-    prepared = PR.prepare(TB.distinct_unlabelled(spark, data_dir))
+    prepared = PR.prepare(TB.staged(TB.distinct_unlabelled(spark, data_dir)))
     return sinks.written(spark, prepared, out)
 
 

@@ -18,7 +18,7 @@ from staysort.operators import prepare as PR
 from staysort.operators import propensity as PP
 from staysort.operators.metrics import per_search_metrics
 from staysort.operators.split import subsample_filter, with_hash_split
-from staysort.session import scratch_path, table_path
+from staysort.session import path_exists, scratch_path, table_path
 from staysort.sources import sinks
 from staysort.sources import tables as TB
 
@@ -97,7 +97,7 @@ def run_key(data_dir: str, params: LM.RankerParams, sample: float | None) -> str
 
 def labelled_matrix(spark: SparkSession, data_dir: str, sample: float | None = None) -> DataFrame:
     """Prepared, split and labelled rows with the 40 features (history from train only)."""
-    prepared = PR.prepare(TB.distinct_impressions(spark, data_dir))
+    prepared = PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir)))
     if sample is not None:
         prepared = prepared.where(subsample_filter(prepared, sample))
     labelled = LB.add_labels(with_hash_split(prepared))
@@ -106,9 +106,17 @@ def labelled_matrix(spark: SparkSession, data_dir: str, sample: float | None = N
 
 def training_inputs(spark: SparkSession, data_dir: str, sample: float | None = None, output: str | None = None):
     """Writes the labelled matrix once and returns (train with ips_weight, val, test)."""
-    matrix = sinks.written(spark, labelled_matrix(spark, data_dir, sample), output or scratch_path(spark, "ranking_matrix"))
-    train = matrix.where(F.col("split") == "train")
-    weighted = PP.add_ips_weights(train, PP.fit_propensity(train)).drop("propensity", "raw_weight", "cap")
+    out = output or scratch_path(spark, "ranking_matrix")
+    weighted_path = out + "-train-weighted"
+    if path_exists(spark, f"{weighted_path}/_SUCCESS"):
+        # A finished earlier run of the same input and parameters: reuse its tables.
+        matrix = spark.read.parquet(out)
+        weighted = spark.read.parquet(weighted_path)
+    else:
+        matrix = sinks.written(spark, labelled_matrix(spark, data_dir, sample), out)
+        train = matrix.where(F.col("split") == "train")
+        weighted = PP.add_ips_weights(train, PP.fit_propensity(train)).drop("propensity", "raw_weight", "cap")
+        weighted = sinks.written(spark, weighted, weighted_path)
     return weighted, matrix.where(F.col("split") == "val"), matrix.where(F.col("split") == "test")
 
 
@@ -145,9 +153,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the hotels of each unlabelled search with the trained ranker and write the lists."""
     model, _, _ = trained_model(spark, data_dir)
-    labelled = with_hash_split(PR.prepare(TB.distinct_impressions(spark, data_dir)))
+    labelled = with_hash_split(PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir))))
     train = labelled.where(F.col("split") == "train")
-    unl = PR.prepare(TB.distinct_unlabelled(spark, data_dir))
+    unl = PR.prepare(TB.staged(TB.distinct_unlabelled(spark, data_dir)))
     feats = MX.feature_frame(unl, HI.property_history(train), HI.destination_history(train), split_col=None)
     scored = LM.predict(feats, model, [S.SEARCH_KEY, S.ITEM_KEY])
     w = Window.partitionBy(S.SEARCH_KEY).orderBy(F.col("score").desc(), F.col(S.ITEM_KEY).asc())
@@ -157,7 +165,7 @@ def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = No
 
 def ranking_end_to_end(spark: SparkSession, data_dir: str, sample: float | None = None) -> DataFrame:
     """Prepare, split, build features, fit propensity, label, train; NDCG@5/10 and MRR of model and displayed order on test."""
-    prepared = PR.prepare(TB.distinct_impressions(spark, data_dir))
+    prepared = PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir)))
     if sample is not None:
         prepared = prepared.where(subsample_filter(prepared, sample))
     split = with_hash_split(prepared)

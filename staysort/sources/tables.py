@@ -6,7 +6,7 @@ skips declared columns that it lacks, so older or narrower extracts still load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,14 +64,17 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_rows(df: DataFrame, key=S.ROW_KEY, cluster_on: str | None = S.SEARCH_KEY) -> DataFrame:
     """One row per key; rows sharing the key are copies, so any one of them is kept.
 
-    With ``cluster_on`` the rows are hash-partitioned on that column first: the
-    de-duplication then needs no further exchange, and later windows and
-    aggregations on the same column reuse the partitioning.
+    With ``cluster_on`` the rows are hash-partitioned on that column and the
+    first row of each key is kept by a window over the key: a sort inside the
+    partitions instead of a hash aggregate holding every column, and no
+    further exchange.  Later windows and aggregations on the same column reuse
+    the partitioning.  Without it, Spark's ``dropDuplicates`` is used.
     """
     key = list(key)
-    if cluster_on is not None:
-        df = df.repartition(cluster_on)
-    return df.dropDuplicates(key)
+    if cluster_on is None:
+        return df.dropDuplicates(key)
+    w = Window.partitionBy(*key).orderBy(*[F.col(k) for k in key])
+    return df.repartition(cluster_on).withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def distinct_impressions(spark: SparkSession, data_dir: str, cluster: bool = True) -> DataFrame:
@@ -88,3 +91,16 @@ def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(
         read_scores(spark, data_dir), key=("model_version", "srch_id", "prop_id"), cluster_on=S.SEARCH_KEY
     )
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the reliable checkpoint folder (cuts lineage, keeps partitioning).
+
+    Used by jobs that run several Spark actions over the same de-duplicated
+    rows, so that each action reads the staged rows instead of repeating the
+    read, the exchange and the de-duplication.
+    """
+    from staysort.session import work_dir
+
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

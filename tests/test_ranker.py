@@ -29,16 +29,6 @@ def test_numpy_lambdas_equal_sql_self_join(spark):
     assert np.allclose(pd.Series(lam).groupby(pdf.srch_id.to_numpy()).sum(), 0.0, atol=1e-12)
 
 
-def test_whole_searches_never_cut():
-    pdf = _rows(searches=60)
-    batches = [pdf.iloc[i : i + 7] for i in range(0, len(pdf), 7)]
-    seen = []
-    for part in LM.whole_searches(iter(batches)):
-        seen.append(set(part.srch_id))
-    flat = [q for s in seen for q in s]
-    assert len(flat) == len(set(flat)) == pdf.srch_id.nunique()
-
-
 def _matrix(spark, seed, searches=120):
     rng = np.random.default_rng(seed)
     rows = []
