@@ -29,6 +29,47 @@ def test_numpy_lambdas_equal_sql_self_join(spark):
     assert np.allclose(pd.Series(lam).groupby(pdf.srch_id.to_numpy()).sum(), 0.0, atol=1e-12)
 
 
+def _brute_lambdas(pdf, sigma=1.0):
+    lam = np.zeros(len(pdf))
+    hess = np.zeros(len(pdf))
+    for _, g in pdf.groupby("srch_id"):
+        idx = g.index.to_numpy()
+        order = sorted(idx, key=lambda i: (-pdf.score[i], pdf.position[i]))
+        rank = {i: r + 1 for r, i in enumerate(order)}
+        gain = {i: 2.0 ** pdf.grade[i] - 1.0 for i in idx}
+        disc = {i: 1.0 / np.log2(rank[i] + 1.0) for i in idx}
+        ideal = sorted(gain.values(), reverse=True)
+        m = sum(v / np.log2(r + 2.0) for r, v in enumerate(ideal))
+        if m <= 0:
+            continue
+        for i in idx:
+            for j in idx:
+                if pdf.grade[i] > pdf.grade[j]:
+                    rho = 1.0 / (1.0 + np.exp(sigma * (pdf.score[i] - pdf.score[j])))
+                    dz = abs((gain[i] - gain[j]) * (disc[i] - disc[j])) / m
+                    lam[i] += rho * dz
+                    lam[j] -= rho * dz
+                    hess[i] += sigma * rho * (1 - rho) * dz
+                    hess[j] += sigma * rho * (1 - rho) * dz
+    return lam, hess
+
+
+def test_lambdas_in_small_pieces_match_brute_force(monkeypatch):
+    rng = np.random.default_rng(11)
+    rows = []
+    # Searches of very different lengths, one much longer than the rest.
+    for q, n in enumerate([1, 2, 3, 5, 9, 17, 70]):
+        for i in range(n):
+            rows.append((q, i, i + 1, int(rng.integers(0, 3)), float(np.round(rng.normal(), 1))))
+    pdf = pd.DataFrame(rows, columns=["srch_id", "prop_id", "position", "grade", "score"])
+    want_l, want_h = _brute_lambdas(pdf)
+    for cells in (LM.PAIR_CELLS, 64, 3):
+        monkeypatch.setattr(LM, "PAIR_CELLS", cells)
+        lam, hess = LM.lambda_gradients(pdf.srch_id.to_numpy(), pdf.grade.to_numpy(), pdf.score.to_numpy(), pdf.position.to_numpy())
+        assert np.allclose(lam, want_l, atol=1e-12)
+        assert np.allclose(hess, want_h, atol=1e-12)
+
+
 def _matrix(spark, seed, searches=120):
     rng = np.random.default_rng(seed)
     rows = []
