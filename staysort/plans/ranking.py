@@ -150,6 +150,28 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("splits").desc(), F.col("feature").asc())).cast("int"))
 
 
+def category_totals(importance: DataFrame) -> DataFrame:
+    """(feature, splits) -> per feature family: total and mean splits and feature count, largest total first."""
+    spark = importance.sparkSession
+    # One row per known feature name: a fixed 40-row lookup.
+    cats = spark.createDataFrame([(f, S.importance_category(f)) for f in S.FEATURES], "feature string, category string")
+    return (
+        importance.join(F.broadcast(cats), "feature")
+        .groupBy("category")
+        .agg(
+            F.sum("splits").cast("long").alias("total_splits"),
+            F.count(F.lit(1)).cast("int").alias("features"),
+            F.avg("splits").alias("mean_splits"),
+        )
+        .orderBy(F.col("total_splits").desc(), F.col("category").asc())
+    )
+
+
+def importance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split counts of the trained ranker summed per feature family (Historical, Match, Raw)."""
+    return category_totals(feature_importance(spark, data_dir))
+
+
 def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the hotels of each unlabelled search with the trained ranker and write the lists."""
     model, _, _ = trained_model(spark, data_dir)

@@ -117,3 +117,33 @@ def test_resume_continues_from_saved_round(spark, tmp_path):
     assert len(full.trees) == 6
     assert [h[0] for h in full.history] == list(range(1, 7))
     assert all(full.trees[i].equals(part.trees[i]) for i in range(4))
+
+
+def test_feature_categories_follow_name_rules():
+    assert S.feature_category("prop_click_rate") == "Historical"
+    assert S.feature_category("prop_starrating") == "Raw"
+    assert S.feature_category("price_zscore_in_query") == "Raw"
+    assert S.feature_category("price_vs_dest_avg") == "Raw"
+    assert S.feature_category("competitor_rate_mean") == "Match"
+    assert S.feature_category("dest_avg_star") == "Historical"
+    assert S.importance_category("price_vs_dest_avg") == "Historical"
+    assert S.importance_category("price_zscore_in_query") == "Match"
+    assert S.importance_category("emb_title_3") == "Embedding"
+    assert S.importance_category("srch_room_count") == "Raw"
+
+
+def test_category_totals_match_pandas(spark):
+    from staysort.plans.ranking import category_totals
+
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame({"feature": S.FEATURES, "splits": rng.integers(0, 50, size=len(S.FEATURES))})
+    pdf.loc[3, "splits"] = 0
+    got = category_totals(spark.createDataFrame(pdf)).toPandas().set_index("category")
+    pdf["category"] = [S.importance_category(f) for f in pdf.feature]
+    want = pdf.groupby("category")["splits"].agg(["sum", "count", "mean"])
+    assert set(got.index) == set(want.index)
+    for c in want.index:
+        assert got.loc[c, "total_splits"] == want.loc[c, "sum"]
+        assert got.loc[c, "features"] == want.loc[c, "count"]
+        assert np.isclose(got.loc[c, "mean_splits"], want.loc[c, "mean"])
+    assert list(got["total_splits"]) == sorted(got["total_splits"], reverse=True)
