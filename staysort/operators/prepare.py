@@ -132,13 +132,27 @@ def validation_rules(df: DataFrame) -> dict[str, Column]:
     return rules
 
 
-def flag_rule_failures(df: DataFrame) -> DataFrame:
-    """Adds ``failed_rules``: array of the value rules the row breaks (empty when valid)."""
+def passes_all_rules(df: DataFrame) -> Column:
+    """True when the row satisfies every value rule: one conjunction, compiled with the scan."""
+    ok = F.lit(True)
+    for cond in validation_rules(df).values():
+        ok = ok & F.coalesce(cond, F.lit(False))
+    return ok
+
+
+def rule_failures(df: DataFrame) -> DataFrame:
+    """Rows that break a value rule, once per broken rule, with the rule name in ``rule``.
+
+    The rule array is built only for rows that fail the conjunction, so valid
+    rows pass through plain compiled predicates.
+    """
     rules = validation_rules(df)
-    failed = F.filter(
-        F.array(*[F.when(~cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull()
+    names = F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
+    return (
+        df.where(~passes_all_rules(df))
+        .select(*df.columns, F.explode(names).alias("rule"))
+        .where(F.col("rule").isNotNull())
     )
-    return df.withColumn("failed_rules", failed)
 
 
 def rule_failure_counts(df: DataFrame) -> DataFrame:

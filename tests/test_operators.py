@@ -246,3 +246,21 @@ def test_validation_rule_counts(spark):
     counts = {r.rule: r.failing for r in PR.rule_failure_counts(df).collect()}
     assert counts["position"] == 1 and counts["click_bool"] == 1 and counts["prop_review_score"] == 1
     assert counts["price_usd"] == 1 and counts["comp_rate"] == 1 and counts["comp_inv"] == 1 and counts["duplicate"] == 1
+
+
+def test_quarantine_rows_once_per_broken_rule(spark):
+    rows = [
+        (1, 1, 1, 0, 0, 2.0, 100.0, 1.0, 0.0),
+        (1, 2, 0, 2, 0, 6.0, -1.0, 3.0, -1.0),
+        (2, 1, None, 1, 1, None, 50.0, None, None),
+    ]
+    df = frame(
+        spark,
+        rows,
+        "srch_id long, prop_id long, position int, click_bool int, booking_bool int, prop_review_score double, price_usd double, comp1_rate double, comp1_inv double",
+    )
+    bad = PR.rule_failures(df).toPandas()
+    want = {(1, 2, r) for r in ["position", "click_bool", "prop_review_score", "price_usd", "comp_rate", "comp_inv"]} | {(2, 1, "position")}
+    assert set(zip(bad.srch_id, bad.prop_id, bad.rule)) == want and len(bad) == len(want)
+    good = df.where(PR.passes_all_rules(df)).toPandas()
+    assert list(zip(good.srch_id, good.prop_id)) == [(1, 1)]
