@@ -1,17 +1,18 @@
 """Row-level and within-search features of the ranking matrix.
 
-Row-level features are plain projections.  Within-search features are window
-aggregates over ``srch_id`` (mean, median, sample deviation); on a frame that
-is already partitioned by search they share its exchange.
+Row-level features are plain projections.  Within-search features compare a
+row with aggregates of its search (mean, median, sample deviation), computed
+by one grouped aggregation and joined back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysort import schema as S
 from staysort.functions import expr as E
+from staysort.functions import groups as G
 from staysort.operators.prepare import add_price_columns
 
 
@@ -42,13 +43,13 @@ def match_feature_columns(df: DataFrame, location2_median: float | None) -> dict
     """Within-search comparisons, visitor preference, location composite and competitor counts.
 
     ``location2_median`` replaces a NULL second location score; pass the exact
-    median over the frame's distinct rows.
+    median over the frame's distinct rows.  ``df`` carries the search
+    aggregates of ``search_stats`` (see ``add_match_features``).
     """
-    w = Window.partitionBy(S.SEARCH_KEY)
     price = F.col("price_usd")
-    mean_p = F.avg(price).over(w)
-    std_p = F.coalesce(F.stddev_samp(price).over(w), F.lit(1.0))
-    med_p = F.median(price).over(w)
+    mean_p = F.col("_q_mean_price")
+    std_p = F.coalesce(F.col("_q_std_price"), F.lit(1.0))
+    med_p = F.col("_q_median_price")
     star = F.col("prop_starrating").cast("double")
     pref = F.col("visitor_hist_starrating") if "visitor_hist_starrating" in df.columns else F.lit(None).cast("double")
     pref = F.when(pref != -1.0, pref)
@@ -63,7 +64,7 @@ def match_feature_columns(df: DataFrame, location2_median: float | None) -> dict
         "price_diff_from_query_mean": price - mean_p,
         "price_ratio_to_query_median": price / F.greatest(med_p, F.lit(1.0)),
         "price_zscore_in_query": F.coalesce(E.safe_div(price - mean_p, std_p), F.lit(0.0)),
-        "star_diff_from_query_mean": star - F.avg(star).over(w),
+        "star_diff_from_query_mean": star - F.col("_q_mean_star"),
         "star_match_visitor_pref": F.coalesce(F.abs(star - pref), F.lit(0.0)),
         "location_score_composite": F.lit(0.6) * F.col("prop_location_score1") + F.lit(0.4) * F.coalesce(loc2, fill2),
         "competitor_rate_advantage": E.count_true([r > 0 for r in rates]).cast("int"),
@@ -73,5 +74,19 @@ def match_feature_columns(df: DataFrame, location2_median: float | None) -> dict
     }
 
 
+def search_stats() -> dict[str, Column]:
+    """Per-search aggregates the match features compare against."""
+    price = F.col("price_usd")
+    return {
+        "_q_mean_price": F.avg(price),
+        "_q_std_price": F.stddev_samp(price),
+        "_q_median_price": F.median(price),
+        "_q_mean_star": F.avg(F.col("prop_starrating").cast("double")),
+    }
+
+
 def add_match_features(df: DataFrame, location2_median: float | None) -> DataFrame:
-    return df.withColumns(match_feature_columns(df, location2_median))
+    """Adds the match features; search aggregates are partial aggregates joined back by ``srch_id``."""
+    with_stats = G.with_group_stats(df, [S.SEARCH_KEY], search_stats())
+    feats = match_feature_columns(with_stats, location2_median)
+    return with_stats.select(*df.columns, *[c.alias(n) for n, c in feats.items()])

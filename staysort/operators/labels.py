@@ -9,24 +9,23 @@ the search are equal or the score is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysort import config
 from staysort import schema as S
+from staysort.functions import groups as G
 
 
-def price_percentile(price: str = "price_usd", search: str | None = S.SEARCH_KEY) -> Column:
-    """Average rank of the price ascending (ties averaged) divided by the row count.
+def with_price_percentile(df: DataFrame, price: str = "price_usd", search: str | None = S.SEARCH_KEY, name: str = "_pct") -> DataFrame:
+    """Adds ``name``: average rank of the price ascending (ties averaged) divided by the row count.
 
-    Per search when ``search`` is given.
+    Per search when ``search`` is given, over the whole frame otherwise.
     """
     keys = [search] if search else []
-    w_rank = Window.partitionBy(*keys).orderBy(F.col(price).asc())
-    w_tie = Window.partitionBy(*keys, price)
-    w_all = Window.partitionBy(*keys)
-    avg_rank = F.rank().over(w_rank) + (F.count(F.lit(1)).over(w_tie) - 1) / 2.0
-    return avg_rank / F.count(F.lit(1)).over(w_all)
+    ranked = G.with_value_ranks(df, keys, price, prefix="_pp")
+    avg_rank = F.col("_pp_below") + (F.col("_pp_ties") + F.lit(1)) / 2.0
+    return ranked.select(*df.columns, (avg_rank / F.col("_pp_rows")).alias(name))
 
 
 def composite_score(pct: Column, w_click: float = config.W_CLICK, w_book: float = config.W_BOOK) -> Column:
@@ -35,19 +34,27 @@ def composite_score(pct: Column, w_click: float = config.W_CLICK, w_book: float
     )
 
 
-def grade_from_score(score: str = "label_score", max_grade: int = config.MAX_GRADE, search: str = S.SEARCH_KEY) -> Column:
-    w = Window.partitionBy(search)
-    lo = F.min(score).over(w)
-    hi = F.max(score).over(w)
+def grade_from_score(score: Column, lo: Column, hi: Column, max_grade: int = config.MAX_GRADE) -> Column:
+    """Min-max normalised score times ``max_grade``, floored; 0 when the search's scores are all equal or the score is 0."""
     span = hi - lo
-    norm = F.try_divide(F.col(score) - lo, F.when(span > 0, span))
+    norm = F.try_divide(score - lo, F.when(span > 0, span))
     g = F.least(F.greatest(F.floor(norm * F.lit(float(max_grade))), F.lit(0)), F.lit(max_grade)).cast("int")
-    return F.when((span > 0) & (F.col(score) != 0), g).otherwise(F.lit(0))
+    return F.when((span > 0) & (score != 0), g).otherwise(F.lit(0))
 
 
 def add_labels(df: DataFrame) -> DataFrame:
-    """Adds ``label_score`` (double) and ``grade`` (int 0..4) per row; ``df`` holds distinct rows."""
-    return df.withColumn("label_score", composite_score(price_percentile())).withColumn("grade", grade_from_score())
+    """Adds ``label_score`` (double) and ``grade`` (int 0..4) per row; ``df`` holds distinct rows.
+
+    The per-search price ranks and score ranges are aggregates joined back to
+    the rows, so no search is held whole by one task.
+    """
+    scored = with_price_percentile(df).withColumn("label_score", composite_score(F.col("_pct")))
+    ranged = G.with_group_stats(scored, [S.SEARCH_KEY], {"_lo": F.min("label_score"), "_hi": F.max("label_score")})
+    return ranged.select(
+        *df.columns,
+        "label_score",
+        grade_from_score(F.col("label_score"), F.col("_lo"), F.col("_hi")).alias("grade"),
+    )
 
 
 def grade_distribution(labelled: DataFrame, max_grade: int = config.MAX_GRADE) -> DataFrame:

@@ -9,12 +9,13 @@ before any fill.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staysort import schema as S
 from staysort.functions import expr as E
+from staysort.functions import groups as G
 from staysort.functions.quantiles import exact_percentile_columns
 
 VISITOR_HISTORY = ["visitor_hist_starrating", "visitor_hist_adr_usd"]
@@ -77,21 +78,25 @@ def fill_missing(df: DataFrame, fills: dict[str, float]) -> DataFrame:
     )
 
 
-def price_rank_in_query(price: str = "price_usd") -> Column:
-    """Rank of the price within its search, ascending; ties share the lowest rank."""
-    return F.rank().over(Window.partitionBy(S.SEARCH_KEY).orderBy(F.col(price).asc()))
+def add_price_columns(df: DataFrame, price: str = "price_usd") -> DataFrame:
+    """price_log = ln(1 + max(price, 0)); price_rank_in_query = rank of the price within the
+    search, ascending, ties sharing the lowest rank (SQL ``rank()``).
 
-
-def add_price_columns(df: DataFrame) -> DataFrame:
-    """price_log = ln(1 + max(price, 0)); price_rank_in_query = min rank of price within the search."""
-    return df.withColumns({"price_log": E.price_log(), "price_rank_in_query": price_rank_in_query()})
+    The rank comes from the distinct (search, price) pairs, so a search is
+    never ordered row by row in one task.
+    """
+    ranked = G.with_value_ranks(df, [S.SEARCH_KEY], price, prefix="_pr")
+    return ranked.select(
+        *df.columns,
+        E.price_log(price).alias("price_log"),
+        (F.col("_pr_below") + F.lit(1)).cast("int").alias("price_rank_in_query"),
+    )
 
 
 def prepare(distinct: DataFrame, exact: bool = True) -> DataFrame:
     """Distinct rows -> filled rows with price_log and price_rank_in_query.
 
-    ``distinct`` should be clustered by search (see ``sources.tables.distinct_rows``)
-    so that the price-rank window adds no exchange.
+    ``distinct`` holds one row per (search, hotel), see ``sources.tables.distinct_rows``.
     """
     fills = imputation_values(distinct, exact=exact)
     return add_price_columns(fill_missing(distinct, fills))

@@ -6,7 +6,7 @@ skips declared columns that it lacks, so older or narrower extracts still load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,40 +61,34 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, table_file(data_dir, SCORES), S.SCORE_TYPES)
 
 
-def distinct_rows(df: DataFrame, key=S.ROW_KEY, cluster_on: str | None = S.SEARCH_KEY) -> DataFrame:
+def distinct_rows(df: DataFrame, key=S.ROW_KEY) -> DataFrame:
     """One row per key; rows sharing the key are copies, so any one of them is kept.
 
-    With ``cluster_on`` the rows are hash-partitioned on that column and the
-    first row of each key is kept by a window over the key: a sort inside the
-    partitions instead of a hash aggregate holding every column, and no
-    further exchange.  Later windows and aggregations on the same column reuse
-    the partitioning.  Without it, Spark's ``dropDuplicates`` is used.
+    Spark plans this as a partial hash aggregate before the exchange: each
+    input task collapses the copies it holds, so even a key with a huge number
+    of re-delivered copies sends one row per task through the shuffle.  The
+    exchange hashes on the whole key, which spreads a very large search over
+    many tasks by its hotel ids.
     """
-    key = list(key)
-    if cluster_on is None:
-        return df.dropDuplicates(key)
-    w = Window.partitionBy(*key).orderBy(*[F.col(k) for k in key])
-    return df.repartition(cluster_on).withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    return df.dropDuplicates(list(key))
 
 
-def distinct_impressions(spark: SparkSession, data_dir: str, cluster: bool = True) -> DataFrame:
+def distinct_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled log with re-delivered rows dropped."""
-    return distinct_rows(read_impressions(spark, data_dir), cluster_on=S.SEARCH_KEY if cluster else None)
+    return distinct_rows(read_impressions(spark, data_dir))
 
 
-def distinct_unlabelled(spark: SparkSession, data_dir: str, cluster: bool = True) -> DataFrame:
-    return distinct_rows(read_unlabelled(spark, data_dir), cluster_on=S.SEARCH_KEY if cluster else None)
+def distinct_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_rows(read_unlabelled(spark, data_dir))
 
 
 def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model scores, one row per (model_version, srch_id, prop_id), clustered by search."""
-    return distinct_rows(
-        read_scores(spark, data_dir), key=("model_version", "srch_id", "prop_id"), cluster_on=S.SEARCH_KEY
-    )
+    """Model scores, one row per (model_version, srch_id, prop_id)."""
+    return distinct_rows(read_scores(spark, data_dir), key=("model_version", "srch_id", "prop_id"))
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the reliable checkpoint folder (cuts lineage, keeps partitioning).
+    """Materialise ``df`` once in the reliable checkpoint folder (cuts lineage).
 
     Used by jobs that run several Spark actions over the same de-duplicated
     rows, so that each action reads the staged rows instead of repeating the
