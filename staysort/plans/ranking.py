@@ -6,6 +6,8 @@ import hashlib
 import json
 import os
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from staysort.operators import prepare as PR
 from staysort.operators import propensity as PP
 from staysort.operators.metrics import per_search_metrics
 from staysort.operators.split import subsample_filter, with_hash_split
-from staysort.session import path_exists, scratch_path, table_path
+from staysort.session import path_exists, scratch_path, ship_package, table_path
 from staysort.sources import sinks
 from staysort.sources import tables as TB
 
@@ -36,43 +38,55 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def lambda_gradient_table(rows: DataFrame, score: str = "score", sigma: float = 1.0) -> DataFrame:
     """Per row: lambda and hess of one boosting round from ``score`` and ``grade``.
 
-    Pairs are formed by a self-join on the search key with the residual
-    condition grade_i > grade_j, so work per search is bounded by its squared
-    size (a result page) and never spans searches.  Rows without pairs get 0.
+    The rows are hash-partitioned by search and sorted by it inside each
+    partition; ``mapInPandas`` hands them over in Arrow batches and the pair
+    sums run in the numpy kernel of the ranker (``lambdamart.lambda_gradients``),
+    which visits the pairs of a search in bounded chunks.  No pair is ever a
+    row: the output has one row per input row.  A search cut by a batch
+    boundary is carried over to the next batch, so every search is computed
+    whole.  Rows without pairs get 0.
     """
-    w_rank = Window.partitionBy(S.SEARCH_KEY).orderBy(F.col(score).desc(), F.col("position").asc())
-    w_ideal = Window.partitionBy(S.SEARCH_KEY).orderBy(F.col("grade").desc())
-    base = rows.select(
-        S.SEARCH_KEY,
-        S.ITEM_KEY,
-        F.col(score).alias("s"),
-        "grade",
-        (F.pow(F.lit(2.0), F.col("grade").cast("double")) - 1.0).alias("G"),
-        (F.lit(1.0) / F.log2(F.row_number().over(w_rank).cast("double") + 1.0)).alias("D"),
-        (F.lit(1.0) / F.log2(F.row_number().over(w_ideal).cast("double") + 1.0)).alias("_Di"),
+    ship_package(rows.sparkSession)
+    data = rows.select(
+        F.col(S.SEARCH_KEY).cast("long").alias(S.SEARCH_KEY),
+        F.col(S.ITEM_KEY).cast("long").alias(S.ITEM_KEY),
+        F.col(score).cast("double").alias("_s"),
+        F.col("grade").cast("double").alias("_g"),
+        F.col("position").cast("double").alias("_p"),
+    )
+    by_search = data.repartition(S.SEARCH_KEY).sortWithinPartitions(S.SEARCH_KEY)
+    return by_search.mapInPandas(
+        lambda batches: _gradient_batches(batches, sigma),
+        f"{S.SEARCH_KEY} long, {S.ITEM_KEY} long, lambda double, hess double",
     )
-    base = base.withColumn("M", F.sum((F.pow(F.lit(2.0), F.col("grade").cast("double")) - 1.0) * F.col("_Di")).over(Window.partitionBy(S.SEARCH_KEY))).drop("_Di")
-    hi = base.select(*[F.col(c).alias(f"{c}_i") for c in base.columns])
-    lo = base.select(*[F.col(c).alias(f"{c}_j") for c in base.columns])
-    pairs = hi.join(
-        lo, (F.col(f"{S.SEARCH_KEY}_i") == F.col(f"{S.SEARCH_KEY}_j")) & (F.col("grade_i") > F.col("grade_j"))
-    ).where(F.col("M_i") > 0)
-    rho = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(sigma) * (F.col("s_i") - F.col("s_j"))))
-    dz = F.abs((F.col("G_i") - F.col("G_j")) * (F.col("D_i") - F.col("D_j"))) / F.col("M_i")
-    pairs = pairs.select(F.col(f"{S.SEARCH_KEY}_i").alias(S.SEARCH_KEY), f"{S.ITEM_KEY}_i", f"{S.ITEM_KEY}_j", (rho * dz).alias("l"), (F.lit(sigma) * rho * (F.lit(1.0) - rho) * dz).alias("h"))
-    sides = pairs.select(
-        S.SEARCH_KEY,
-        F.explode(
-            F.array(
-                F.struct(F.col(f"{S.ITEM_KEY}_i").alias(S.ITEM_KEY), F.col("l").alias("l"), F.col("h").alias("h")),
-                F.struct(F.col(f"{S.ITEM_KEY}_j").alias(S.ITEM_KEY), (-F.col("l")).alias("l"), F.col("h").alias("h")),
-            )
-        ).alias("x"),
-    ).select(S.SEARCH_KEY, "x.*")
-    sums = sides.groupBy(S.SEARCH_KEY, S.ITEM_KEY).agg(F.sum("l").alias("lambda"), F.sum("h").alias("hess"))
-    return base.select(S.SEARCH_KEY, S.ITEM_KEY).join(sums, [S.SEARCH_KEY, S.ITEM_KEY], "left").select(
-        S.SEARCH_KEY, S.ITEM_KEY, F.coalesce("lambda", F.lit(0.0)).alias("lambda"), F.coalesce("hess", F.lit(0.0)).alias("hess")
+
+
+def _gradient_frame(rows, sigma: float):
+    import pandas as pd
+
+    lam, hess = LM.lambda_gradients(
+        rows[S.SEARCH_KEY].to_numpy(), rows["_g"].to_numpy(), rows["_s"].to_numpy(), rows["_p"].to_numpy(), sigma
     )
+    return pd.DataFrame({S.SEARCH_KEY: rows[S.SEARCH_KEY].to_numpy(), S.ITEM_KEY: rows[S.ITEM_KEY].to_numpy(), "lambda": lam, "hess": hess})
+
+
+def _gradient_batches(batches, sigma: float):
+    """Complete searches of each batch; the last search of a batch waits for the next one."""
+    import pandas as pd
+
+    carry = None
+    for batch in batches:
+        if carry is not None and len(carry):
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if len(batch) == 0:
+            continue
+        keys = batch[S.SEARCH_KEY].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1], side="left"))
+        if cut:
+            yield _gradient_frame(batch.iloc[:cut], sigma)
+        carry = batch.iloc[cut:]
+    if carry is not None and len(carry):
+        yield _gradient_frame(carry, sigma)
 
 
 def lambda_gradients(spark: SparkSession, data_dir: str, model_version: str = "ranker_v3") -> DataFrame:
@@ -197,8 +211,11 @@ def ranking_end_to_end(spark: SparkSession, data_dir: str, sample: float | None
     sinks.write_table(HI.property_history(train), scratch_path(spark, "run-property-history"))
     sinks.write_table(HI.destination_history(train), scratch_path(spark, "run-destination-history"))
     model, test, _ = trained_model(spark, data_dir, sample=sample)
-    scored = LM.predict(test, model, [S.SEARCH_KEY, S.ITEM_KEY, "position", "grade"]).withColumn(
-        "baseline_score", -F.col("position").cast("double")
+    # Predicted once and checkpointed: the metrics aggregate these rows several times.
+    scored = TB.staged(
+        LM.predict(test, model, [S.SEARCH_KEY, S.ITEM_KEY, "position", "grade"]).withColumn(
+            "baseline_score", -F.col("position").cast("double")
+        )
     )
     per = per_search_metrics(scored, score={"model": "score", "baseline": "baseline_score"})
     means = per.agg(

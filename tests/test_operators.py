@@ -151,6 +151,37 @@ def test_ndcg_ties_against_brute_force(spark):
         assert r.ndcg_10 == pytest.approx(expected[r.srch_id][1], abs=1e-12)
 
 
+def _rr_numpy(grades, scores, positions, threshold=1):
+    order = sorted(range(len(scores)), key=lambda i: (-scores[i], positions[i]))
+    for r, i in enumerate(order, start=1):
+        if grades[i] >= threshold:
+            return 1.0 / r
+    return 0.0
+
+
+def test_metrics_of_long_searches_against_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows, expected = [], {}
+    for q in range(25):
+        n = int(rng.integers(1, 90))
+        grades = rng.choice(5, n, p=[0.7, 0.1, 0.1, 0.05, 0.05]).tolist()
+        scores = rng.integers(0, 25, n).astype(float).tolist()
+        positions = rng.permutation(n).tolist()
+        for i in range(n):
+            rows.append((q, positions[i] + 1, grades[i], scores[i]))
+        nd = (_ndcg_numpy(grades, scores, 5), _ndcg_numpy(grades, scores, 10)) if n >= 2 else (None, None)
+        expected[q] = (*nd, _rr_numpy(grades, scores, positions), n)
+    per = ME.per_search_metrics(frame(spark, rows, METRIC_SCHEMA)).collect()
+    assert len(per) == len(expected)
+    for r in per:
+        e5, e10, err, n = expected[r.srch_id]
+        assert r.items == n and r.rr == pytest.approx(err, abs=1e-12)
+        if e5 is None:
+            assert r.ndcg_5 is None and r.ndcg_10 is None
+        else:
+            assert r.ndcg_5 == pytest.approx(e5, abs=1e-12) and r.ndcg_10 == pytest.approx(e10, abs=1e-12)
+
+
 def test_mrr_vectors(spark):
     df = frame(spark, [(1, 1, 0, 4.0), (1, 2, 2, 3.0), (1, 3, 0, 2.0), (1, 4, 0, 1.0)], METRIC_SCHEMA)
     assert ME.mean_reciprocal_rank(df) == pytest.approx(0.5)
