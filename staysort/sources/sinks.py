@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from staysort.session import path_exists, scratch_path
@@ -43,8 +42,7 @@ def merge_by_key(
     key = list(key)
     cols = updates.columns
     if order_col is not None:
-        w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-        updates = updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        updates = latest_per_key(updates, key, [F.col(order_col)])
     else:
         updates = updates.dropDuplicates(key)
     current = _current_version(spark, target)
@@ -57,14 +55,27 @@ def merge_by_key(
             merged = kept.unionByName(updates)
         else:
             both = old.withColumn("_src", F.lit(0)).unionByName(updates.withColumn("_src", F.lit(1)))
-            w = Window.partitionBy(*key).orderBy(F.col(order_col).desc(), F.col("_src").desc())
-            merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
+            merged = latest_per_key(both, key, [F.col(order_col), F.col("_src")]).select(*cols)
     version = scratch_path(spark, target.rstrip("/").rsplit("/", 1)[-1] + "-v")
     write_table(merged, version)
     _set_current(spark, target, version)
     return spark.read.parquet(version)
 
 
+def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
+    """One row per key: the row with the largest ``order`` (compared left to right, NULL lowest).
+
+    ``max_by`` is an aggregate that Spark runs partially before the exchange,
+    so many versions of one key reach the shuffle as one row per input task.
+    """
+    key = list(key)
+    rest = [c for c in df.columns if c not in key]
+    if not rest:
+        return df.dropDuplicates(key)
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order)).alias("_row")
+    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
 def _pointer(target: str) -> str:
     return target.rstrip("/") + "/_CURRENT"
 
