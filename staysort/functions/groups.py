@@ -55,3 +55,29 @@ def with_value_ranks(df: DataFrame, keys: Sequence[str], value: str, prefix: str
         F.sum(ties).over(Window.partitionBy(*keys)).alias(rows),
     )
     return _attach(df, ranked, [*keys, value], [below, ties, rows])
+
+
+def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Adds ``name``: the 1-based place of each row within its key group in ``order``.
+
+    ``order`` must be total within a group (end it with a unique column).  The
+    rows are range-partitioned on (keys, order), which splits a large group
+    over many tasks, and sorted inside each partition; every row gets its
+    offset inside its partition, and a group's offset in each partition is the
+    number of its rows in earlier partitions, from a table with one row per
+    (partition, group).  The tagged rows are checkpointed so the offsets and
+    the rows see the same partitioning.
+    """
+    from staysort.sources.tables import staged
+
+    keys = list(keys)
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ordered = df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+    tagged = staged(ordered.withColumns({"_rp": F.spark_partition_id(), "_ri": F.monotonically_increasing_id()}))
+    per_part = tagged.groupBy("_rp", *keys).agg(F.min("_ri").alias("_rf"), F.count(F.lit(1)).alias("_rc"))
+    earlier = Window.partitionBy(*keys).orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_rp", *keys, "_rf", F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_ro"))
+    joined = _attach(tagged, offsets, ["_rp", *keys], ["_rf", "_ro"])
+    place = F.col("_ro") + F.col("_ri") - F.col("_rf") + F.lit(1)
+    return joined.select(*df.columns, place.cast("long").alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysort import schema as S
+from staysort.functions import groups as G
 from staysort.operators import history as HI
 from staysort.operators import labels as LB
 from staysort.operators import lambdamart as LM
@@ -194,8 +195,9 @@ def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = No
     unl = PR.prepare(TB.staged(TB.distinct_unlabelled(spark, data_dir)))
     feats = MX.feature_frame(unl, HI.property_history(train), HI.destination_history(train), split_col=None)
     scored = LM.predict(feats, model, [S.SEARCH_KEY, S.ITEM_KEY])
-    w = Window.partitionBy(S.SEARCH_KEY).orderBy(F.col("score").desc(), F.col(S.ITEM_KEY).asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Place in the list from a range-partitioned sort, so a very long search is split over tasks.
+    ranked = G.with_row_number(scored, [S.SEARCH_KEY], [F.col("score").desc(), F.col(S.ITEM_KEY).asc()], "rank")
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return sinks.written(spark, ranked, output or scratch_path(spark, "ranked_unlabelled"))
 
 

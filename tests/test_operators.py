@@ -295,3 +295,20 @@ def test_quarantine_rows_once_per_broken_rule(spark):
     assert set(zip(bad.srch_id, bad.prop_id, bad.rule)) == want and len(bad) == len(want)
     good = df.where(PR.passes_all_rules(df)).toPandas()
     assert list(zip(good.srch_id, good.prop_id)) == [(1, 1)]
+
+
+def test_row_number_matches_window_with_one_large_group(spark):
+    from pyspark.sql import Window
+
+    from staysort.functions import groups as G
+
+    rng = np.random.default_rng(5)
+    rows = [(1, i, float(rng.integers(0, 300))) for i in range(3000)]
+    rows += [(int(k), i, float(rng.normal())) for i, k in enumerate(rng.integers(2, 60, 400), start=10_000)]
+    rows += [(None, 1, 2.0), (None, 2, 1.0)]
+    df = frame(spark, rows, "srch_id long, prop_id long, score double")
+    order = [F.col("score").desc(), F.col("prop_id").asc()]
+    got = {(r.srch_id, r.prop_id): r.rn for r in G.with_row_number(df, ["srch_id"], order, "rn").collect()}
+    w = Window.partitionBy("srch_id").orderBy(*order)
+    want = {(r.srch_id, r.prop_id): r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
+    assert got == want
