@@ -312,3 +312,31 @@ def test_row_number_matches_window_with_one_large_group(spark):
     w = Window.partitionBy("srch_id").orderBy(*order)
     want = {(r.srch_id, r.prop_id): r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_value_ranks_and_group_stats_match_windows(spark):
+    from pyspark.sql import Window
+
+    from staysort.functions import groups as G
+
+    rng = np.random.default_rng(9)
+    rows = [(int(rng.integers(0, 6)), i, float(rng.integers(0, 8))) for i in range(400)]
+    rows += [(1, 1000, None), (1, 1001, None), (None, 1002, 3.0), (None, 1003, 1.0)]
+    df = frame(spark, rows, "srch_id long, prop_id long, price_usd double")
+    got = G.with_value_ranks(df, ["srch_id"], "price_usd", prefix="_v")
+    got = G.with_group_stats(got, ["srch_id"], {"mean": F.avg("price_usd"), "med": F.median("price_usd")})
+    w = Window.partitionBy("srch_id").orderBy(F.col("price_usd").asc())
+    want = df.select(
+        "srch_id",
+        "prop_id",
+        F.rank().over(w).alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("srch_id", "price_usd")).alias("ties"),
+        F.avg("price_usd").over(Window.partitionBy("srch_id")).alias("mean"),
+        F.median("price_usd").over(Window.partitionBy("srch_id")).alias("med"),
+    )
+    g = {r.prop_id: (r._v_below + 1, r._v_ties, r.mean, r.med) for r in got.collect()}
+    e = {r.prop_id: (r.rank, r.ties, r.mean, r.med) for r in want.collect()}
+    assert g.keys() == e.keys()
+    for k in e:
+        assert g[k][:2] == e[k][:2]
+        assert g[k][2] == pytest.approx(e[k][2]) and g[k][3] == pytest.approx(e[k][3])
