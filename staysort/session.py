@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -64,37 +65,25 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a path exists in the file system that Spark itself resolves it to."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas functions), once per session.
+    """Make this package importable in Python workers (for pandas functions), once per application.
 
-    The package folder is zipped below the work folder and handed to
-    ``addPyFile``, which distributes it to every executor.
+    The package is zipped on the driver and handed to ``addPyFile``, which
+    serves it to every executor.
     """
-    import shutil
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    base = work_dir(spark)
-    target = base.removeprefix("file:") if is_local_path(base) else tempfile.mkdtemp(prefix="staysort-py-")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, f"staysort-{uuid.uuid4().hex[:8]}"), "zip", os.path.dirname(root), "staysort")
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    target = os.path.join(tempfile.mkdtemp(prefix="staysort-py-"), f"staysort-{uuid.uuid4().hex[:8]}")
+    sc.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(root), "staysort"))
+    _SHIPPED.add(sc.applicationId)
