@@ -1,210 +1,76 @@
-"""Exact percentiles without holding a whole column in one task.
-
-``exact_percentiles`` returns the linear-interpolation percentile (the SQL
-``percentile_cont`` / numpy ``linear`` rule; mean of the two middle values for
-the median) of a column, per group.  Distinct values are counted by a
-distributed group-by first.  When the value counts are few they go to the
-driver and the answer is read off them.  Otherwise the ranks that are needed
-are narrowed down pass by pass: an approximate sketch per (group, rank)
-brackets each target, an exact count checks the bracket, and only once a
-bracket holds few distinct values are its value counts collected.  Every pass
-is one Spark job over the rows inside the brackets, so no task and no driver
-step ever holds more than ``max_collect`` value counts.
+"""Exact percentiles and ranks without holding a whole column in one task.
+
+Distinct values are counted by a distributed group-by and dealt to tasks by range.
+The totals of these ranges say in which one each wanted rank lies; only there are
+running counts taken, and only the values at the wanted ranks reach the driver.
+The method is the same at every size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-MAX_COLLECT = 1_000_000
-SKETCH_ACCURACY = 10_000
-_GRID = [i / 1000 for i in range(1, 1000)]
-
-
-def _ranks_for(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
-    out = []
-    for p in probs:
-        h = (n - 1) * float(p)
-        lo = int(math.floor(h))
-        hi = min(lo + 1, n - 1)
-        out.append((lo, hi, h - lo))
-    return out
-
 
-def _pick(values: np.ndarray, counts: np.ndarray, ranks: Sequence[int]) -> list[float]:
-    """k-th smallest (0-based) of a multiset given by sorted values and counts."""
-    cum = np.cumsum(counts)
-    idx = np.searchsorted(cum, np.asarray(ranks, dtype=np.int64), side="right")
-    return [float(values[i]) for i in idx]
+def values_at_ranks(counts: DataFrame, groups: Sequence[str], ranks: Callable[[Column], Column]) -> list[Row]:
+    """The values at some 0-based ranks of each group.
 
+    ``counts`` has the group columns, ``_v`` (any sortable type, distinct within its
+    group) and ``_n`` (how often it occurs).  ``ranks`` turns a group's total count
+    into an array of ranks.  Returns rows with the group columns, ``_v``, ``_total`` and
+    ``_from`` and ``_to`` (first and last rank that the value covers).
+    """
+    from staysort.sources.tables import staged
 
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    groups: Sequence[str] = (),
-    max_collect: int = MAX_COLLECT,
-) -> dict[tuple, list[float | None]]:
+    groups = list(groups)
+    ordered = staged(counts.repartitionByRange(*[F.col(g).asc_nulls_first() for g in groups], "_v").withColumn("_part", F.spark_partition_id()))
+    sizes = ordered.groupBy(*groups, "_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).withColumn("_total", F.sum("_size").over(Window.partitionBy(*groups)))
+    within = lambda start, size: F.exists(ranks(F.col("_total")), lambda k: (k >= start) & (k < start + size))
+    hit = placed.where(within(F.col("_start"), F.col("_size")))
+    names = [*groups, "_part"]
+    hit = hit.select(*[F.col(c).alias(f"_h{i}") for i, c in enumerate(names)], "_start", "_total")
+    rows = ordered.join(hit, [F.col(c).eqNullSafe(F.col(f"_h{i}")) for i, c in enumerate(names)])
+    running = F.sum("_n").over(Window.partitionBy(*names).orderBy("_v"))
+    rows = rows.withColumn("_from", F.col("_start") + running - F.col("_n"))
+    return rows.where(within(F.col("_from"), F.col("_n"))).select(*groups, "_v", "_total", "_from", (F.col("_from") + F.col("_n") - 1).alias("_to")).collect()
+
+
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = ()) -> dict[tuple, list[float | None]]:
     """Exact percentiles of ``value`` per group: ``{group_tuple: [p-th value, ...]}``.
 
-    NULL values are ignored; a group without values gives ``None`` per percentile.
-    Groups that have no rows at all are absent from the result.
+    Between two values the result is interpolated linearly.  NULL values are ignored;
+    without groups and values each percentile is ``None``.  Groups that have no values
+    are absent from the result.
     """
-    groups = list(groups)
-    base = df.select(*groups, F.col(value).cast("double").alias("_v"))
-    vc = base.where(F.col("_v").isNotNull()).groupBy(*groups, "_v").count()
-    sample = vc.limit(max_collect + 1).toPandas()
-    if len(sample) <= max_collect:
-        return _from_counts(sample, groups, probs, df)
-    return _refine(base.where(F.col("_v").isNotNull()), groups, probs, max_collect, df)
+    groups, probs = list(groups), [float(p) for p in probs]
+    counts = df.select(*groups, F.col(value).cast("double").alias("_v")).where("_v is not null").groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
 
+    def ranks(total: Column) -> Column:
+        below = [F.floor((total - 1) * F.lit(p)) for p in probs]
+        return F.array(*below, *[F.least(b + 1, total - 1) for b in below])
 
-def _empty_groups(df: DataFrame, groups: list[str], found: set) -> list[tuple]:
-    # Only the whole-table case reports "no values"; grouped callers know their groups.
-    if not groups:
-        return [] if () in found else [()]
-    return []
-
-
-def _from_counts(pdf: pd.DataFrame, groups: list[str], probs, df: DataFrame) -> dict:
-    out: dict[tuple, list[float | None]] = {}
-    grouped = pdf.groupby(groups, sort=False, dropna=False) if groups else [((), pdf)]
-    for key, part in grouped:
-        key = key if isinstance(key, tuple) else (key,)
-        part = part.sort_values("_v")
-        vals = part["_v"].to_numpy(dtype=float)
-        cnts = part["count"].to_numpy(dtype=np.int64)
-        n = int(cnts.sum())
-        res = []
-        for lo, hi, frac in _ranks_for(n, probs):
-            a, b = _pick(vals, cnts, [lo, hi])
-            res.append(a + frac * (b - a) if frac else a)
-        out[tuple(key)] = res
-    for key in _empty_groups(df, groups, set(out)):
-        out[key] = [None] * len(probs)
-    return out
-
-
-def _refine(values: DataFrame, groups: list[str], probs, max_collect: int, df: DataFrame) -> dict:
-    spark = values.sparkSession
-    sizes = values.groupBy(*groups).count().toPandas()
-    # One target per (group, rank): [group..., tid, k, lo, hi, below]
-    targets = []
-    plan = {}
-    for _, row in sizes.iterrows():
-        key = tuple(row[g] for g in groups)
-        n = int(row["count"])
-        plan[key] = (n, _ranks_for(n, probs))
-        for lo, hi, _ in plan[key][1]:
-            for k in (lo, hi):
-                targets.append(list(key) + [len(targets), k, -math.inf, math.inf, 0])
-    cols = groups + ["tid", "k", "lo", "hi", "below"]
-    state = pd.DataFrame(targets, columns=cols)
-    found: dict[int, float] = {}
-    accuracy = SKETCH_ACCURACY
-    while len(found) < len(state):
-        open_t = state[~state["tid"].isin(found)]
-        ranges = spark.createDataFrame(open_t[groups + ["tid", "lo", "hi"]])
-        joined = values.join(F.broadcast(ranges), groups, "inner") if groups else values.crossJoin(F.broadcast(ranges))
-        inside = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        stats = (
-            inside.groupBy("tid")
-            .agg(
-                F.count("*").alias("n"),
-                F.approx_count_distinct("_v").alias("nd"),
-                F.percentile_approx("_v", _GRID, accuracy).alias("sketch"),
-            )
-            .toPandas()
-            .set_index("tid")
-        )
-        small = [t for t in open_t["tid"] if stats.loc[t, "nd"] * 2 <= max_collect]
-        if small:
-            sel = spark.createDataFrame(pd.DataFrame({"tid": small}))
-            counts = (
-                inside.join(F.broadcast(sel), "tid", "left_semi").groupBy("tid", "_v").count().toPandas()
-            )
-            for tid, part in counts.groupby("tid"):
-                part = part.sort_values("_v")
-                row = state.set_index("tid").loc[tid]
-                found[int(tid)] = _pick(
-                    part["_v"].to_numpy(dtype=float),
-                    part["count"].to_numpy(dtype=np.int64),
-                    [int(row["k"] - row["below"])],
-                )[0]
-        big = [t for t in open_t["tid"] if t not in small]
-        if not big:
-            break
-        # Bracket each remaining target from its sketch, then count exactly.
-        brackets = []
-        for t in big:
-            row = state.set_index("tid").loc[t]
-            n_in = int(stats.loc[t, "n"])
-            q = (row["k"] - row["below"]) / max(n_in, 1)
-            sk = list(stats.loc[t, "sketch"])
-            grid = [0.0] + _GRID + [1.0]
-            pts = [row["lo"]] + sk + [row["hi"]]
-            margin = 2.0 / accuracy
-            j_lo = max(0, int(np.searchsorted(grid, q - margin, side="right")) - 1)
-            j_hi = min(len(grid) - 1, int(np.searchsorted(grid, q + margin, side="left")))
-            brackets.append((t, float(pts[j_lo]), float(pts[j_hi])))
-        bdf = spark.createDataFrame(pd.DataFrame(brackets, columns=["tid", "new_lo", "new_hi"]))
-        checks = (
-            inside.join(F.broadcast(bdf), "tid", "inner")
-            .groupBy("tid")
-            .agg(
-                F.count_if(F.col("_v") < F.col("new_lo")).alias("lt"),
-                F.count_if(F.col("_v") <= F.col("new_hi")).alias("le"),
-                F.first("new_lo").alias("new_lo"),
-                F.first("new_hi").alias("new_hi"),
-            )
-            .toPandas()
-            .set_index("tid")
-        )
-        widened = False
-        for t in big:
-            i = state.index[state["tid"] == t][0]
-            k_rel = state.at[i, "k"] - state.at[i, "below"]
-            c = checks.loc[t]
-            if c["lt"] <= k_rel < c["le"]:
-                if c["new_lo"] == c["new_hi"]:
-                    found[int(t)] = float(c["new_lo"])
-                    continue
-                state.at[i, "below"] = state.at[i, "below"] + int(c["lt"])
-                state.at[i, "lo"] = float(c["new_lo"])
-                state.at[i, "hi"] = float(c["new_hi"])
-            else:
-                widened = True
-        if widened:
-            accuracy = min(accuracy * 4, 1_000_000)
+    found: dict[tuple, list[Row]] = {}
+    for row in values_at_ranks(counts, groups, ranks):
+        found.setdefault(tuple(row[g] for g in groups), []).append(row)
     out: dict[tuple, list[float | None]] = {}
-    st = state.set_index("tid")
-    for key, (n, ranks) in plan.items():
-        res = []
-        for lo, hi, frac in ranks:
-            tid_lo = st[(st["k"] == lo) & _match(st, groups, key)].index[0]
-            tid_hi = st[(st["k"] == hi) & _match(st, groups, key)].index[0]
-            a, b = found[int(tid_lo)], found[int(tid_hi)]
-            res.append(a + frac * (b - a) if frac else a)
-        out[key] = res
-    for key in _empty_groups(df, groups, set(out)):
-        out[key] = [None] * len(probs)
+    for key, rows in found.items():
+        at = lambda k, rows=rows: next(r["_v"] for r in rows if r["_from"] <= k <= r["_to"])
+        last = rows[0]["_total"] - 1
+        out[key] = []
+        for p in probs:
+            low, share = math.floor(last * p), last * p - math.floor(last * p)
+            out[key].append(at(low) + share * (at(min(low + 1, last)) - at(low)) if share else at(low))
+    if not groups and not out:
+        out[()] = [None] * len(probs)
     return out
 
 
-def _match(st: pd.DataFrame, groups: list[str], key: tuple):
-    m = pd.Series(True, index=st.index)
-    for g, v in zip(groups, key):
-        m &= st[g] == v
-    return m
-
-
-def exact_percentile_columns(df: DataFrame, columns: Sequence[str], prob: float = 0.5, max_collect: int = MAX_COLLECT) -> dict[str, float | None]:
+def exact_percentile_columns(df: DataFrame, columns: Sequence[str], prob: float = 0.5) -> dict[str, float | None]:
     """One exact percentile for each of several numeric columns, sharing passes.
 
     The columns are unpivoted into (column_name, value) so that all of them are
@@ -213,10 +79,7 @@ def exact_percentile_columns(df: DataFrame, columns: Sequence[str], prob: float
     columns = list(columns)
     if not columns:
         return {}
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    res = exact_percentiles(long, "value", [prob], groups=["column_name"], max_collect=max_collect)
-    return {c: res.get((c,), [None])[0] for c in columns}
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    long = df.select(F.explode(pairs).alias("kv")).select("kv.column_name", "kv.value")
+    found = exact_percentiles(long, "value", [prob], groups=["column_name"])
+    return {c: found.get((c,), [None])[0] for c in columns}

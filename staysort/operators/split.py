@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staysort.functions.quantiles import values_at_ranks
 from staysort import config
 from staysort import schema as S
 
@@ -63,24 +64,11 @@ def _key_at_most(cut: tuple[int, int, int] | None, bucket: Column, h: Column, se
 def kth_search_keys(ids: DataFrame, ranks: list[int], salt: str) -> dict[int, tuple[int, int, int]]:
     """Order keys of the searches at 0-based ``ranks`` in the hash order of ``ids`` (distinct srch_id)."""
     bucket, h = _order_columns(salt)
-    keyed = ids.select(F.col(S.SEARCH_KEY), bucket.alias("_b"), h.alias("_h"))
-    counts = sorted((int(r["_b"]), int(r["count"])) for r in keyed.groupBy("_b").count().collect())
-    out: dict[int, tuple[int, int, int]] = {}
-    for k in ranks:
-        before = 0
-        for b, c in counts:
-            if before + c > k:
-                row = (
-                    keyed.where(F.col("_b") == b)
-                    .orderBy("_h", S.SEARCH_KEY)
-                    .offset(k - before)
-                    .limit(1)
-                    .collect()[0]
-                )
-                out[k] = (b, int(row["_h"]), int(row[S.SEARCH_KEY]))
-                break
-            before += c
-    return out
+    if not ranks:
+        return {}
+    keyed = ids.select(F.struct(bucket.alias("b"), h.alias("h"), F.col(S.SEARCH_KEY).alias("id")).alias("_v"), F.lit(1).alias("_n"))
+    wanted = F.array(*[F.lit(k).cast("long") for k in ranks])
+    return {r["_from"]: (r["_v"]["b"], int(r["_v"]["h"]), int(r["_v"]["id"])) for r in values_at_ranks(keyed, [], lambda total: wanted)}
 
 
 def exact_split_cuts(ids: DataFrame, train: float, val: float, test: float, salt: str = config.SPLIT_SALT):

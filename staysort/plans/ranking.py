@@ -105,8 +105,17 @@ def _abs(data_dir: str) -> str:
     return os.path.abspath(data_dir) if "://" not in data_dir else data_dir
 
 
-def run_key(data_dir: str, params: LM.RankerParams, sample: float | None) -> str:
-    raw = json.dumps({"data": _abs(data_dir), "params": params.key(), "sample": sample}, sort_keys=True)
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the labelled log is added, removed or written again."""
+    files = spark.read.parquet(f"{data_dir.rstrip('/')}/search_impressions.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    state = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    return str(tuple(files.distinct().agg(F.count("*"), F.sum(state)).first()))
+
+
+def run_key(spark: SparkSession, data_dir: str, params: LM.RankerParams, sample: float | None) -> str:
+    raw = json.dumps({"data": _abs(data_dir), "files": input_state(spark, data_dir), "params": params.key(), "sample": sample}, sort_keys=True)
     return hashlib.md5(raw.encode()).hexdigest()[:16]
 
 
@@ -138,7 +147,7 @@ def training_inputs(spark: SparkSession, data_dir: str, sample: float | None = N
 def trained_model(spark: SparkSession, data_dir: str, params: LM.RankerParams | None = None, sample: float | None = None):
     """Train (or resume, or load a finished) ranker for this input; returns (model, test rows)."""
     params = params or LM.RankerParams()
-    key = run_key(data_dir, params, sample)
+    key = run_key(spark, data_dir, params, sample)
     model_dir = table_path(spark, f"ranker-{key}")
     train, val, test = training_inputs(spark, data_dir, sample, output=table_path(spark, f"matrix-{key}"))
     model = LM.Trainer(spark, params, model_dir).fit(train, val, S.FEATURES)
@@ -169,7 +178,7 @@ def category_totals(importance: DataFrame) -> DataFrame:
     """(feature, splits) -> per feature family: total and mean splits and feature count, largest total first."""
     spark = importance.sparkSession
     # One row per known feature name: a fixed 40-row lookup.
-    cats = spark.createDataFrame([(f, S.importance_category(f)) for f in S.FEATURES], "feature string, category string")
+    cats = spark.createDataFrame([(f, S.feature_category(f)) for f in S.FEATURES], "feature string, category string")
     return (
         importance.join(F.broadcast(cats), "feature")
         .groupBy("category")

@@ -111,8 +111,8 @@ PASSTHROUGH_FEATURES = [
     "srch_children_count",
     "srch_room_count",
     "srch_saturday_night_bool",
-    "srch_query_affinity_score",
-    "orig_destination_distance",
+    "visitor_hist_starrating",
+    "visitor_hist_adr_usd",
 ]
 DERIVED_RAW_FEATURES = [
     "price_per_night",
@@ -148,39 +148,8 @@ HISTORY_FEATURES = PROPERTY_HISTORY_FEATURES + DESTINATION_HISTORY_FEATURES + ["
 FEATURES = sorted(RAW_FEATURES + MATCH_FEATURES + HISTORY_FEATURES)
 
 
-# Name fragments that mark feature families.
-# Historical: aggregates of past traffic per hotel or destination.
-HISTORY_NAME_PARTS = ["click_rate", "booking_rate", "impression", "avg_position"]
-# Match: how a hotel compares with the rest of its search or with competitors.
-MATCH_NAME_PARTS = ["query_mean", "query_median", "zscore", "match", "composite", "competitor", "diff_from", "ratio_to"]
-# Raw columns that the summary rules file with the hotel columns.
-RAW_NAMED = ["promotion_flag", "total_guests", "star_review_ratio", "price_vs_visitor_hist"]
-# Historical name fragments of the importance rules (adds the destination ones).
-IMPORTANCE_HISTORY_PARTS = HISTORY_NAME_PARTS + ["dest_avg", "dest_booking", "price_vs_dest"]
-
-
 def feature_category(name: str) -> str:
-    """Family of a feature for the feature profile: Raw, Match or Historical.
-
-    Hotel and price columns are Raw unless their name marks a history
-    aggregate; otherwise match fragments give Match, destination history gives
-    Historical, and the rest is Raw.
-    """
-    if name.startswith("prop_") or name.startswith("price") or name in RAW_NAMED:
-        return "Historical" if any(k in name for k in HISTORY_NAME_PARTS) else "Raw"
-    if any(k in name for k in MATCH_NAME_PARTS):
-        return "Match"
-    if name.startswith("dest_") or name == "price_vs_dest_avg":
-        return "Historical"
-    return "Raw"
-
-
-def importance_category(name: str) -> str:
-    """Family of a feature for the importance rollup: Historical, Match, Embedding or Raw (first match wins)."""
-    if any(k in name for k in IMPORTANCE_HISTORY_PARTS):
-        return "Historical"
-    if any(k in name for k in MATCH_NAME_PARTS):
+    """Family of a ranking feature: Raw, Match (within its search) or Historical (past traffic)."""
+    if name in MATCH_FEATURES:
         return "Match"
-    if name.startswith("emb_") or "similarity" in name:
-        return "Embedding"
-    return "Raw"
+    return "Historical" if name in HISTORY_FEATURES else "Raw"

@@ -52,8 +52,9 @@ def _file_schema(spark: SparkSession, path: str, types: dict[str, T.DataType]) -
 class KeyedBatches:
     """State folder of one streaming job: accepted rows plus the ids of finished batches."""
 
-    def __init__(self, spark: SparkSession, name: str, key: list[str]):
+    def __init__(self, spark: SparkSession, name: str, key: list[str], schema: T.StructType):
         self.spark = spark
+        self.schema = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
         self.base = table_path(spark, name)
         self.key = key
 
@@ -68,7 +69,8 @@ class KeyedBatches:
     def accepted(self) -> DataFrame | None:
         if not path_exists(self.spark, self.accepted_path):
             return None
-        return self.spark.read.parquet(self.accepted_path)
+        # Declared, because batches without new rows leave a folder without files.
+        return self.spark.read.schema(self.schema).parquet(self.accepted_path)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Batch rows whose key was not accepted before, one per key, tagged with the batch id."""
@@ -93,6 +95,10 @@ def _run(query_df: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _impression_schema(spark: SparkSession, data_dir: str) -> T.StructType:
+    return _file_schema(spark, f"{data_dir.rstrip('/')}/search_impressions.parquet", S.DECLARED_TYPES)
+
+
 def _impression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir.rstrip('/')}/search_impressions.parquet"
     return stream_table(spark, path, _file_schema(spark, path, S.DECLARED_TYPES))
@@ -100,7 +106,7 @@ def _impression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct impressions appended batch by batch to a clean table; late rows kept, repeats dropped."""
-    state = KeyedBatches(spark, f"stream-ingest-{_key(data_dir)}", list(S.ROW_KEY))
+    state = KeyedBatches(spark, f"stream-ingest-{_key(data_dir)}", list(S.ROW_KEY), _impression_schema(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.append(state.new_rows(batch, batch_id))
@@ -119,7 +125,7 @@ def _totals_job(spark: SparkSession, data_dir: str, name: str, group: list[str],
     The totals remember the last batch they include, and the accepted rows are
     written per batch id, so replaying a batch neither adds it twice nor loses it.
     """
-    state = KeyedBatches(spark, f"{name}-{_key(data_dir)}", list(S.ROW_KEY))
+    state = KeyedBatches(spark, f"{name}-{_key(data_dir)}", list(S.ROW_KEY), _impression_schema(spark, data_dir))
     totals_path = f"{state.base}/totals"
     names = list(aggs)
 
@@ -131,8 +137,8 @@ def _totals_job(spark: SparkSession, data_dir: str, name: str, group: list[str],
             old = sinks.read_merged(spark, totals_path)
         except FileNotFoundError:
             old = None
-        done = old is not None and (old.agg(F.max("_last_batch")).first()[0] or -1) >= batch_id
-        if not done:
+        last = old.agg(F.max("_last_batch")).first()[0] if old is not None else None
+        if last is None or last < batch_id:
             delta = fresh.groupBy(*group).agg(*[expr.alias(n) for n, expr in aggs.items()])
             if old is None:
                 merged = delta

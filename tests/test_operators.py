@@ -32,25 +32,23 @@ def test_price_log_of_zero_and_negative(spark):
     assert out[1] == 0.0 and out[2] == 0.0 and out[3] == pytest.approx(1.0)
 
 
-def test_fill_rules_in_order(spark):
-    rows = [
-        (1, 1, 100.0, None, 3.0, None, None, None, -2.0),
-        (1, 2, 200.0, 4.0, None, 2.5, 120.0, 1.0, None),
-        (2, 3, 300.0, 3.5, 5.0, None, None, -1.0, 4.0),
-        (2, 4, 150.0, None, 4.0, 3.0, 80.0, None, 6.0),
-        (2, 5, 250.0, 5.0, None, None, None, 0.0, None),
-    ]
-    schema = (
-        "srch_id long, prop_id long, price_usd double, prop_review_score double, prop_location_score2 double, "
-        "visitor_hist_starrating double, visitor_hist_adr_usd double, comp1_rate double, orig_destination_distance double"
-    )
-    df = frame(spark, rows, schema)
-    out = {r.prop_id: r for r in PR.prepare(df).collect()}
-    assert out[1].prop_review_score == 0.0
-    assert out[2].prop_location_score2 == 4.0  # median of 3, 5, 4
-    assert out[1].visitor_hist_starrating == -1.0 and out[3].visitor_hist_adr_usd == -1.0
-    assert out[1].comp1_rate == -0.0 or out[1].comp1_rate == 0.0
-    assert out[2].orig_destination_distance == 4.0  # median of -2, 4, 6
+def test_each_column_is_filled_by_its_own_rule(spark):
+    """One search per column keeps the rules apart: zero, minus one, or the median of the other rows."""
+    columns = ["prop_review_score", "comp5_inv", "visitor_hist_adr_usd", "prop_location_score2", "srch_query_affinity_score"]
+    known = {
+        "prop_review_score": [2.5, 1.5, 4.5],
+        "comp5_inv": [1.0, 1.0, 0.0],
+        "visitor_hist_adr_usd": [61.0, 75.0, 310.0],
+        "prop_location_score2": [0.07, 0.31, 0.11],
+        "srch_query_affinity_score": [-31.0, -12.5, -20.0],
+    }
+    filled = {"prop_review_score": 0.0, "comp5_inv": 0.0, "visitor_hist_adr_usd": -1.0, "prop_location_score2": 0.11, "srch_query_affinity_score": -20.0}
+    rows = [(77, i, 40.0 + i, *[known[c][i] for c in columns]) for i in range(3)] + [(78, 9, 55.0, *[None] * 5)]
+    df = frame(spark, rows, "srch_id long, prop_id long, price_usd double, " + ", ".join(f"{c} double" for c in columns))
+    out = {r.prop_id: r.asDict() for r in PR.prepare(df).collect()}
+    assert {c: out[9][c] for c in columns} == pytest.approx(filled)
+    for i in range(3):
+        assert [out[i][c] for c in columns] == [known[c][i] for c in columns]
 
 
 def test_raw_features(spark):
@@ -182,31 +180,27 @@ def test_metrics_of_long_searches_against_brute_force(spark):
             assert r.ndcg_5 == pytest.approx(e5, abs=1e-12) and r.ndcg_10 == pytest.approx(e10, abs=1e-12)
 
 
-def test_mrr_vectors(spark):
-    df = frame(spark, [(1, 1, 0, 4.0), (1, 2, 2, 3.0), (1, 3, 0, 2.0), (1, 4, 0, 1.0)], METRIC_SCHEMA)
-    assert ME.mean_reciprocal_rank(df) == pytest.approx(0.5)
-    two = frame(spark, [(1, 1, 1, 2.0), (1, 2, 0, 1.0), (2, 1, 0, 2.0), (2, 2, 3, 1.0)], METRIC_SCHEMA)
-    assert ME.mean_reciprocal_rank(two) == pytest.approx(0.75)
-    thr = frame(spark, [(1, 1, 1, 3.0), (1, 2, 3, 2.0), (1, 3, 0, 1.0)], METRIC_SCHEMA)
-    assert ME.mean_reciprocal_rank(thr, threshold=2) == pytest.approx(0.5)
-    assert ME.mean_reciprocal_rank(thr, threshold=1) == pytest.approx(1.0)
-    single = frame(spark, [(1, 1, 2, 1.0), (2, 1, 0, 1.0)], METRIC_SCHEMA)
-    assert ME.mean_reciprocal_rank(single) == pytest.approx(0.5)
+def test_mean_reciprocal_rank_of_known_places(spark):
+    """Relevant hotels at places 5, 2 and none: the mean is (1/5 + 1/2 + 0) / 3."""
+    places = {11: [0, 0, 0, 0, 2, 1], 12: [0, 4, 0], 13: [0, 0]}
+    rows = [(search, i, grade, 9.0 - i) for search, grades in places.items() for i, grade in enumerate(grades)]
+    df = frame(spark, rows, METRIC_SCHEMA)
+    assert ME.mean_reciprocal_rank(df) == pytest.approx((1 / 5 + 1 / 2) / 3)
+    assert ME.mean_reciprocal_rank(df, threshold=3) == pytest.approx(1 / 2 / 3)
 
 
-@pytest.mark.parametrize("max_collect", [1_000_000, 40])
-def test_exact_percentiles_match_numpy(spark, max_collect):
+def test_exact_percentiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.normal(0, 1, 3000), np.full(500, 0.25), rng.integers(0, 50, 1500).astype(float)])
     groups = rng.integers(0, 3, len(vals))
     pdf = pd.DataFrame({"g": groups.astype(int), "v": vals})
     df = spark.createDataFrame(pdf)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = Q.exact_percentiles(df, "v", probs, groups=["g"], max_collect=max_collect)
+    got = Q.exact_percentiles(df, "v", probs, groups=["g"])
     for g in range(3):
         want = np.quantile(vals[groups == g], probs, method="linear")
         assert got[(g,)] == pytest.approx(list(want), abs=1e-12)
-    whole = Q.exact_percentiles(df, "v", [0.5], max_collect=max_collect)[()]
+    whole = Q.exact_percentiles(df, "v", [0.5])[()]
     assert whole[0] == pytest.approx(float(np.median(vals)), abs=1e-12)
 
 
@@ -340,3 +334,29 @@ def test_value_ranks_and_group_stats_match_windows(spark):
     for k in e:
         assert g[k][:2] == e[k][:2]
         assert g[k][2] == pytest.approx(e[k][2]) and g[k][3] == pytest.approx(e[k][3])
+
+
+def test_feature_matrix_has_the_40_features_with_hand_computed_values(spark):
+    """Two training searches and one for validation, whose hotel and destination training never saw."""
+    from staysort import schema as S
+    from staysort.operators import matrix as MX
+
+    assert len(S.FEATURES) == len(set(S.FEATURES)) == 40
+    assert {"visitor_hist_starrating", "visitor_hist_adr_usd"} <= set(S.FEATURES)
+    assert not {"srch_query_affinity_score", "orig_destination_distance"} & set(S.FEATURES)
+    base = {c: 0 for c in S.PASSTHROUGH_FEATURES} | {"srch_length_of_stay": 2, "visitor_hist_starrating": -1.0, "visitor_hist_adr_usd": -1.0}
+    base |= {f"comp{i}_{k}": 0.0 for i in range(1, 9) for k in ("rate", "inv")}
+    rows = [
+        base | {"srch_id": s, "prop_id": p, "srch_destination_id": d, "price_usd": price, "prop_starrating": stars, "position": pos, "click_bool": click, "booking_bool": 0, "split": split}
+        for s, p, d, price, stars, pos, click, split in [
+            (1, 10, 5, 100.0, 3, 1, 1, "train"), (1, 11, 5, 200.0, 4, 2, 0, "train"), (2, 10, 5, 120.0, 3, 3, 0, "train"), (3, 99, 6, 80.0, 2, 1, 1, "val"),
+        ]
+    ]
+    df = PR.add_price_columns(spark.createDataFrame(pd.DataFrame(rows)))
+    out = {(r.srch_id, r.prop_id): r for r in MX.build_feature_matrix(df).collect()}
+    assert set(S.FEATURES) <= set(next(iter(out.values())).asDict())
+    assert out[1, 10].price_per_night == 50.0 and out[1, 10].price_diff_from_query_mean == -50.0
+    assert out[1, 10].prop_click_rate == pytest.approx((1 + 1.5) / (2 + 30)) and out[1, 10].prop_avg_position == 2.0
+    assert out[1, 11].dest_avg_price == pytest.approx(140.0) and out[1, 11].dest_avg_star == pytest.approx(10 / 3)
+    assert all(v is not None for v in out[3, 99].asDict().values())
+    assert out[3, 99].prop_impression_count == 0.0

@@ -119,17 +119,22 @@ def test_resume_continues_from_saved_round(spark, tmp_path):
     assert all(full.trees[i].equals(part.trees[i]) for i in range(4))
 
 
-def test_feature_categories_follow_name_rules():
-    assert S.feature_category("prop_click_rate") == "Historical"
-    assert S.feature_category("prop_starrating") == "Raw"
-    assert S.feature_category("price_zscore_in_query") == "Raw"
-    assert S.feature_category("price_vs_dest_avg") == "Raw"
-    assert S.feature_category("competitor_rate_mean") == "Match"
-    assert S.feature_category("dest_avg_star") == "Historical"
-    assert S.importance_category("price_vs_dest_avg") == "Historical"
-    assert S.importance_category("price_zscore_in_query") == "Match"
-    assert S.importance_category("emb_title_3") == "Embedding"
-    assert S.importance_category("srch_room_count") == "Raw"
+def test_every_feature_has_the_family_it_is_listed_in():
+    families = [S.feature_category(f) for f in S.FEATURES]
+    assert (families.count("Raw"), families.count("Match"), families.count("Historical")) == (22, 10, 8)
+    assert S.feature_category("price_vs_dest_avg") == "Historical" and S.feature_category("price_zscore_in_query") == "Match"
+
+
+def test_long_training_leaves_no_growing_lineage(spark, tmp_path):
+    """After 60 rounds the blocks still start from a recent checkpoint, not from the first round."""
+    from staysort.operators import lambdamart as LM
+
+    blocks = spark.sparkContext.parallelize([1, 2], 2)
+    for rnd in range(1, 61):
+        blocks = LM._kept(blocks.map(lambda x: x + 1), rnd % 20 == 0)
+        assert blocks.sum() == 3 + 2 * rnd
+    assert blocks.isCheckpointed()
+    assert blocks.toDebugString().decode().count("PythonRDD") <= 2
 
 
 def test_category_totals_match_pandas(spark):
@@ -139,7 +144,7 @@ def test_category_totals_match_pandas(spark):
     pdf = pd.DataFrame({"feature": S.FEATURES, "splits": rng.integers(0, 50, size=len(S.FEATURES))})
     pdf.loc[3, "splits"] = 0
     got = category_totals(spark.createDataFrame(pdf)).toPandas().set_index("category")
-    pdf["category"] = [S.importance_category(f) for f in pdf.feature]
+    pdf["category"] = [S.feature_category(f) for f in pdf.feature]
     want = pdf.groupby("category")["splits"].agg(["sum", "count", "mean"])
     assert set(got.index) == set(want.index)
     for c in want.index:
