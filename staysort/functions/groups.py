@@ -1,14 +1,8 @@
-"""Per-group statistics attached to rows without sending a whole group to one task.
+"""Per-group statistics and ranks attached to rows.
 
-A window partitioned by a key puts every row of that key into one task.  The
-helpers here compute the same per-group values by aggregation instead:
-built-in aggregates run partially on the input side of the shuffle, so a key
-holding a large share of all rows arrives as one partial row per input task,
-and the join that attaches the results back to the rows is an equi-join that
-adaptive execution splits when one key is large.
-
-Ranks use the distinct (group, value) pairs: a group is first reduced to its
-distinct values with their row counts, and only that reduced table is ordered.
+The groups are searches: one result page each, a few dozen rows once re-delivered
+copies are gone.  Windows over them share one exchange by the group's key.  Where a
+group has no such bound, ``with_row_number`` deals it to many tasks by range.
 """
 
 from __future__ import annotations
@@ -29,9 +23,8 @@ def _attach(df: DataFrame, stats: DataFrame, keys: Sequence[str], new: Sequence[
 
 def with_group_stats(df: DataFrame, keys: Sequence[str], stats: dict[str, Column]) -> DataFrame:
     """Adds one column per entry of ``stats`` (an aggregate over the rows of each key group)."""
-    keys = list(keys)
-    agg = df.groupBy(*keys).agg(*[c.alias(n) for n, c in stats.items()])
-    return _attach(df, agg, keys, list(stats))
+    group = Window.partitionBy(*keys)
+    return df.withColumns({name: stat.over(group) for name, stat in stats.items()})
 
 
 def with_value_ranks(df: DataFrame, keys: Sequence[str], value: str, prefix: str = "_v") -> DataFrame:
@@ -39,22 +32,29 @@ def with_value_ranks(df: DataFrame, keys: Sequence[str], value: str, prefix: str
     (rows with the same value) and ``<prefix>_rows`` (rows of the group).
 
     ``below + 1`` is SQL ``rank()`` ascending, and ``below + (ties + 1) / 2``
-    the rank with ties averaged.  NULL values sort first, as in an ascending
-    window.  Only the distinct (group, value) pairs are ordered, so the work
-    per group is bounded by its number of distinct values, not of rows.
+    the rank with ties averaged.  NULL values sort first.  Without keys the whole
+    table is one group: its distinct values are counted, placed by range and joined back.
     """
-    keys = list(keys)
     below, ties, rows = f"{prefix}_below", f"{prefix}_ties", f"{prefix}_rows"
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(ties))
-    w_before = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        *keys,
-        value,
-        ties,
-        F.coalesce(F.sum(ties).over(w_before), F.lit(0)).alias(below),
-        F.sum(ties).over(Window.partitionBy(*keys)).alias(rows),
-    )
-    return _attach(df, ranked, [*keys, value], [below, ties, rows])
+    if keys:
+        ordered = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first())
+        return df.withColumns(
+            {
+                below: F.rank().over(ordered) - 1,
+                ties: F.count(F.lit(1)).over(ordered.rangeBetween(Window.currentRow, Window.currentRow)),
+                rows: F.count(F.lit(1)).over(Window.partitionBy(*keys)),
+            }
+        )
+    from staysort.sources.tables import staged
+
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias(ties))
+    placed = staged(counts.repartitionByRange(F.col(value).asc_nulls_first()).withColumn("_rp", F.spark_partition_id()))
+    sizes = placed.groupBy("_rp").agg(F.sum(ties).alias("_rc"))
+    earlier = Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
+    starts = sizes.select("_rp", F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_ro"), F.sum("_rc").over(Window.partitionBy()).alias(rows))
+    inside = Window.partitionBy("_rp").orderBy(F.col(value).asc_nulls_first())
+    ranked = placed.join(starts, "_rp").withColumn(below, F.col("_ro") + F.sum(ties).over(inside) - F.col(ties))
+    return _attach(df, ranked, [value], [below, ties, rows])
 
 
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "row_number") -> DataFrame:

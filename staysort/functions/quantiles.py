@@ -47,8 +47,13 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups:
     without groups and values each percentile is ``None``.  Groups that have no values
     are absent from the result.
     """
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    return percentiles_of_counts(values.groupBy(*groups, "_v").agg(F.count("*").alias("_n")), probs, groups)
+
+
+def percentiles_of_counts(counts: DataFrame, probs: Sequence[float], groups: Sequence[str] = ()) -> dict[tuple, list[float | None]]:
+    """The same for values that are counted already: ``counts`` has the groups, ``_v`` and ``_n``."""
     groups, probs = list(groups), [float(p) for p in probs]
-    counts = df.select(*groups, F.col(value).cast("double").alias("_v")).where("_v is not null").groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
 
     def ranks(total: Column) -> Column:
         below = [F.floor((total - 1) * F.lit(p)) for p in probs]

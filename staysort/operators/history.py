@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from staysort import config
 from staysort import schema as S
 from staysort.functions import expr as E
-from staysort.functions.quantiles import exact_percentiles
-
-# Largest history table that is broadcast to the rows; bigger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+from staysort.functions.quantiles import percentiles_of_counts
 
 
 def property_history(train: DataFrame, with_counts: bool = False) -> DataFrame:
@@ -49,11 +46,6 @@ def destination_history(train: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only for a table whose row count is checked to be small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def merge_history(rows: DataFrame, prop_hist: DataFrame, dest_hist: DataFrame, split_col: str | None = "split") -> DataFrame:
     """Attach history to rows; unseen hotels get prior rates and 0, unseen destinations a median.
 
@@ -61,41 +53,34 @@ def merge_history(rows: DataFrame, prop_hist: DataFrame, dest_hist: DataFrame, s
     that column over the rows of the same split that found their destination
     (0 when there are none).  ``price_vs_dest_avg`` = price / max(dest_avg_price, 1).
     """
-    joined = rows.join(_maybe_broadcast(prop_hist), S.ITEM_KEY, "left").join(
-        _maybe_broadcast(dest_hist.withColumn("_dest_seen", F.lit(True))), "srch_destination_id", "left"
-    )
+    groups = [split_col] if split_col else []
+    dest_cols = S.DESTINATION_HISTORY_FEATURES
+    # Rows per destination are all that the medians need to know of the rows.
+    counts = rows.groupBy(*groups, "srch_destination_id").agg(F.count("*").alias("_n")).join(dest_hist, "srch_destination_id")
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_v")) for c in dest_cols])
+    long = counts.select(*groups, "_n", F.explode(values).alias("kv")).where("kv._v is not null")
+    long = long.groupBy(*groups, "kv.column_name", "kv._v").agg(F.sum("_n").alias("_n"))
+    medians: dict[tuple, dict[str, float]] = {}
+    for key, found in percentiles_of_counts(long, [0.5], [*groups, "column_name"]).items():
+        medians.setdefault(key[:-1], {})[key[-1]] = found[0]
+
+    def median(column: str):
+        out = F.lit(0.0)
+        for key, found in medians.items():
+            value = F.lit(found.get(column, 0.0))
+            out = F.when(F.col(split_col).eqNullSafe(F.lit(key[0])), value).otherwise(out) if groups else value
+        return out
+
+    joined = rows.join(prop_hist, S.ITEM_KEY, "left").join(dest_hist, "srch_destination_id", "left")
     joined = joined.withColumns(
         {
             "prop_click_rate": F.coalesce("prop_click_rate", F.lit(config.PRIOR_RATE)),
             "prop_booking_rate": F.coalesce("prop_booking_rate", F.lit(config.PRIOR_RATE)),
             "prop_avg_position": F.coalesce("prop_avg_position", F.lit(0.0)),
             "prop_impression_count": F.coalesce("prop_impression_count", F.lit(0.0)),
+            **{c: F.coalesce(F.col(c), median(c)) for c in dest_cols},
         }
     )
-    groups = [split_col] if split_col else []
-    dest_cols = S.DESTINATION_HISTORY_FEATURES
-    unseen = joined.where(F.col("_dest_seen").isNull()).select(*groups).distinct().collect()
-    if unseen:
-        seen = joined.where(F.col("_dest_seen"))
-        long = seen.select(
-            *groups,
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in dest_cols])).alias("kv"),
-        ).select(*groups, "kv.column_name", "kv.v")
-        med = exact_percentiles(long, "v", [0.5], groups=groups + ["column_name"])
-        fill_rows = {}
-        for key, vals in med.items():
-            fill_rows.setdefault(key[:-1], {})[key[-1]] = vals[0]
-        for r in unseen:
-            fill_rows.setdefault(tuple(r), {})
-        spark = rows.sparkSession
-        fills = spark.createDataFrame(
-            [list(k) + [d.get(c) if d.get(c) is not None else 0.0 for c in dest_cols] for k, d in fill_rows.items()],
-            ", ".join([f"{g} string" for g in groups] + [f"_fill_{c} double" for c in dest_cols]),
-        )
-        joined = (joined.join(F.broadcast(fills), groups, "left") if groups else joined.crossJoin(F.broadcast(fills)))
-        joined = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(0.0)) for c in dest_cols}).drop(
-            *[f"_fill_{c}" for c in dest_cols]
-        )
-    return joined.drop("_dest_seen").withColumn(
+    return joined.withColumn(
         "price_vs_dest_avg", F.col("price_usd") / F.greatest(F.col("dest_avg_price"), F.lit(1.0))
     )

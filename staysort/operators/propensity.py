@@ -82,22 +82,16 @@ def fit_power_law(curve: DataFrame) -> DataFrame:
     )
 
 
-MAX_LOCAL_CURVE = 100_000
-
-
 def fit_propensity(rows: DataFrame) -> DataFrame:
     """Fit on the random rows of ``rows`` (distinct rows): alpha, beta, sse, positions, random_rows.
 
     The click curve has one row per position (a result page long), so it is
-    computed by one distributed aggregation and then held as a small local
-    relation; the grid fit and the row count are derived from it without
-    touching the rows again.
+    computed by one distributed aggregation and staged; the grid fit and the row
+    count are derived from it without touching the rows again.
     """
-    spark = rows.sparkSession
-    curve = click_curve(rows.where(F.col("random_bool") == 1))
-    local = curve.limit(MAX_LOCAL_CURVE + 1).collect()
-    if len(local) <= MAX_LOCAL_CURVE:
-        curve = spark.createDataFrame(local, "position int, impressions long, ctr double")
+    from staysort.sources.tables import staged
+
+    curve = staged(click_curve(rows.where(F.col("random_bool") == 1)))
     fit = fit_power_law(curve)
     n = curve.agg(F.coalesce(F.sum("impressions"), F.lit(0)).cast("long").alias("random_rows"))
     return fit.crossJoin(n)
