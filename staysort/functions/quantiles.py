@@ -26,6 +26,7 @@ def values_at_ranks(counts: DataFrame, groups: Sequence[str], ranks: Callable[[C
     from staysort.sources.tables import staged
 
     groups = list(groups)
+    counts = staged(counts)  # the range bounds are sampled from it first
     ordered = staged(counts.repartitionByRange(*[F.col(g).asc_nulls_first() for g in groups], "_v").withColumn("_part", F.spark_partition_id()))
     sizes = ordered.groupBy(*groups, "_part").agg(F.sum("_n").alias("_size"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
