@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,6 +99,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: PerfectHash, most: int = 300_000):
         super().__init__()
         self.vocabulary, self.most = vocabulary, most
+        self.ranks = {token: i for i, token in enumerate(vocabulary.keys)}  # of parts, looked up at every merge
         self.split = regex.compile(PATTERN)
 
     def __missing__(self, piece: str) -> bytes:
@@ -106,34 +108,32 @@ class Encoder(dict):
         raw = piece.encode("utf-8", "surrogatepass")
         whole = self.vocabulary.get(raw)
         ids = [whole] if whole >= 0 else self.merged(raw)
-        value = np.array(ids, "<u4").tobytes()
+        value = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) < 100:
             self[piece] = value
         return value
 
     def merged(self, raw: bytes) -> list[int]:
-        """Merge the neighbouring parts whose union has the lowest rank, leftmost first, until none is an entry."""
-        n, rank = len(raw), self.vocabulary.get
-        end = list(range(1, n + 1))  # end[i]: where the part starting at byte i ends; 0 once it is merged away
-        before = list(range(-1, n - 1))
-        heap = [(r, i, i + 1, i + 2) for i in range(n - 1) if (r := rank(raw[i : i + 2])) >= 0]
+        """Merge the neighbouring parts whose union has the lowest rank, leftmost first, until none is an entry.
+
+        Each part is linked to its neighbours by where it ends and where the one before
+        it starts.  The heap may hold unions whose parts have changed since; they are skipped.
+        """
+        n, rank, push, pop = len(raw), self.ranks.get, heapq.heappush, heapq.heappop
+        end = list(range(1, n + 2))  # end[i]: where the part starting at byte i ends; 0 once it is merged away
+        before = list(range(-1, n))
+        heap = [(r, i, i + 1, i + 2) for i in range(n - 1) if (r := rank(raw[i : i + 2])) is not None]
         heapq.heapify(heap)
-
-        def offer(left: int) -> None:
-            middle = end[left]
-            if middle < n and (r := rank(raw[left : end[middle]])) >= 0:
-                heapq.heappush(heap, (r, left, middle, end[middle]))
-
         while heap:
-            _, left, middle, stop = heapq.heappop(heap)
-            if end[left] != middle or middle >= n or end[middle] != stop:
-                continue  # one of the two parts has changed since
-            end[left], end[middle] = stop, 0
-            if stop < n:
-                before[stop] = left
-            offer(left)
-            if before[left] >= 0:
-                offer(before[left])
+            _, left, middle, stop = pop(heap)
+            if end[left] != middle or end[middle] != stop:
+                continue
+            end[left], end[middle], before[stop] = stop, 0, left
+            if stop < n and (r := rank(raw[left : end[stop]])) is not None:
+                push(heap, (r, left, stop, end[stop]))
+            first = before[left]
+            if first >= 0 and (r := rank(raw[first:stop])) is not None:
+                push(heap, (r, first, left, stop))
         ids, at = [], 0
         while at < n:
             ids.append(rank(raw[at : end[at]]))
