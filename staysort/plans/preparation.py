@@ -103,3 +103,11 @@ def one_row_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("booking_bool").cast("long").alias("bookings"),
     )
     return agg.select(S.SEARCH_KEY, *[F.col(f"_ctx.{c}").alias(c) for c in ctx], "items", "clicks", "bookings")
+
+
+def unbiased_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split, the searches whose rows were all shown in random order: what unbiased evaluation can use."""
+    per_search = TB.read_impressions(spark, data_dir).groupBy(S.SEARCH_KEY).agg(F.min(F.coalesce("random_bool", F.lit(0))).alias("random"))
+    counts = SP.with_hash_split(per_search).groupBy("split").agg(F.count_if(F.col("random") == 1).alias("n"))
+    splits = spark.createDataFrame([("train",), ("val",), ("test",)], "split string")
+    return splits.join(counts, "split", "left").select("split", F.coalesce("n", F.lit(0)).cast("long").alias("unbiased_searches"))

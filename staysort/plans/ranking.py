@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staysort import schema as S
 from staysort.functions import groups as G
+from staysort.functions.quantiles import exact_percentiles
 from staysort.operators import history as HI
 from staysort.operators import labels as LB
 from staysort.operators import lambdamart as LM
@@ -36,6 +37,22 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return LB.grade_distribution(LB.add_labels(rows))
 
 
+def label_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split, the spread of the raw label scores that the grades are cut from."""
+    rows = TB.distinct_impressions(spark, data_dir).select(S.SEARCH_KEY, S.ITEM_KEY, "price_usd", "click_bool", "booking_bool")
+    scored = TB.staged(with_hash_split(LB.add_labels(rows)).select("split", "label_score"))
+    medians = [(key[0], found[0]) for key, found in exact_percentiles(scored, "label_score", [0.5], groups=["split"]).items()]
+    spread = scored.groupBy("split").agg(
+        F.count("*").alias("rows"),
+        F.min("label_score").alias("min"),
+        F.avg("label_score").alias("mean"),
+        F.max("label_score").alias("max"),
+        F.count_if(F.col("label_score") > 0).alias("nonzero"),
+    )
+    medians = spark.createDataFrame(medians, "split string, median double")
+    return spread.join(medians, "split").select("split", "rows", "min", "median", "mean", "max", "nonzero")
+
+
 def lambda_gradient_table(rows: DataFrame, score: str = "score", sigma: float = 1.0) -> DataFrame:
     """Per row: lambda and hess of one boosting round from ``score`` and ``grade``.
 
