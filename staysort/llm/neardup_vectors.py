@@ -24,7 +24,7 @@ from staysort.session import ship_package
 #: Neighbours per vector, vectors per leaf of the starting graph, leaves' trees, and rounds at most.
 NEIGHBOURS, LEAF, TREES, ROUNDS = 8, 512, 3, 6
 #: Vectors of one label compared in one piece, and rows audited by brute force.
-BLOCK, AUDIT = 1024, 200
+BLOCK, AUDIT = 256, 200
 RECALL = 0.999
 LINKS = "a long, b long, likeness double"
 

@@ -56,7 +56,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, sha: str, first
         fields += [f"WARC-Refers-To: {record_uri(first)}", f"WARC-Profile: {SAME_PAYLOAD}"]
     body = head if first is not None else head + payload
     fields.append(f"Content-Length: {len(body)}")
-    return gzip.compress("\r\n".join(fields).encode("utf-8", "surrogatepass") + b"\r\n\r\n" + body + b"\r\n\r\n", 5, mtime=0)
+    return gzip.compress("\r\n".join(fields).encode("utf-8", "surrogatepass") + b"\r\n\r\n" + body + b"\r\n\r\n", 1, mtime=0)
 
 
 def parsed(raw: bytes) -> dict:
@@ -106,10 +106,10 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
             index = []
             if out is None:
                 out = store.open_output_stream(f"{base}/{name}", compression=None)
-            for key, url, payload, first in zip(part["page_id"], part["url"], part["payload"], part["first"]):
+            for key, url, payload, sha, first in zip(*(part[c] for c in ("page_id", "url", "payload", "sha", "first"))):
                 key = None if pd.isna(key) else int(key)
                 first = None if pd.isna(first) or first == key else int(first)
-                sha = digest(payload)
+                sha = base64.b32encode(bytes.fromhex(sha)).decode()
                 raw = record(key, url, payload, sha, first, date)
                 out.write(raw)
                 index.append((key, f"{folder}/{name}", place, len(raw), url, sha, "response" if first is None else "revisit", first))
@@ -118,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
         if out is not None:
             out.close()
 
-    return staged(rows.select("page_id", "url", "payload", "first").mapInPandas(run, INDEX), "warc-index")
+    return staged(rows.select("page_id", "url", "payload", "sha", "first").mapInPandas(run, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
