@@ -126,7 +126,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     return (
         mixture_plan(docs)
-        .withColumn("first_position", F.element_at("positions", F.when(F.size("positions") > 0, F.lit(1))))
+        .withColumn("first_position", F.get("positions", F.lit(0)))
         .select("doc_id", "size", "source_size", "target", "taken", "first_position")
         .orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
     )

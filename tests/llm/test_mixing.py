@@ -65,3 +65,10 @@ def test_mixed_documents_repeat_whole_rows(docs):
 
 def test_empty_table(spark):
     assert mixing.mixture_plan(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_whole_table_in_training_order(spark, small_dir):
+    rows = mixing.source_mix(spark, small_dir).collect()
+    assert len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    places = [r["first_position"] for r in rows if r["first_position"] is not None]
+    assert places == sorted(places) and all(r["taken"] == 0 for r in rows[len(places) :])
