@@ -81,3 +81,25 @@ def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     joined = _attach(tagged, offsets, ["_rp", *keys], ["_rf", "_ro"])
     place = F.col("_ro") + F.col("_ri") - F.col("_rf") + F.lit(1)
     return joined.select(*df.columns, place.cast("long").alias(name))
+
+
+def with_earlier_sums(totals: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
+    """Adds ``before_<column>`` for each of ``sums``: its sum over the rows of the same key that come earlier in ``order``.
+
+    ``totals`` has one row per key and value of ``order``.  Rows are dealt out by range,
+    so one key may fill many tasks: a row adds up what its task holds of the key, and
+    the totals of the tasks before it.
+    """
+    from staysort.sources.tables import staged
+
+    keys = list(keys)
+    ranges = staged(totals).repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc_nulls_first())
+    placed = staged(ranges.withColumn("_part", F.spark_partition_id()))
+    per_part = placed.groupBy(*keys, "_part").agg(*[F.sum(c).alias(c) for c in sums])
+    parts_before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_part.select(*keys, "_part", *[F.sum(c).over(parts_before).alias(f"_start_{c}") for c in sums])
+    rows_before = Window.partitionBy(*keys, "_part").orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = placed.withColumns({f"_inside_{c}": F.sum(c).over(rows_before) for c in sums})
+    joined = _attach(inside, starts, [*keys, "_part"], [f"_start_{c}" for c in sums])
+    before = [(F.coalesce(f"_start_{c}", F.lit(0)) + F.coalesce(f"_inside_{c}", F.lit(0))).alias(f"before_{c}") for c in sums]
+    return joined.select(*totals.columns, *before)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staysort import config
 from staysort import schema as S
 from staysort.functions import expr as E
+from staysort.functions import groups as G
 from staysort.functions.quantiles import percentiles_of_counts
 
 
@@ -84,3 +85,42 @@ def merge_history(rows: DataFrame, prop_hist: DataFrame, dest_hist: DataFrame, s
     return joined.withColumn(
         "price_vs_dest_avg", F.col("price_usd") / F.greatest(F.col("dest_avg_price"), F.lit(1.0))
     )
+
+
+def history_before(rows: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
+    """Per ``key`` and ``date_time``: ``before_<name>`` sums over the key's rows of strictly earlier instants.
+
+    ``sums`` maps names to columns; ``before_n`` counts the rows.
+    """
+    known = rows.where(F.col(key).isNotNull() & F.col("date_time").isNotNull())
+    totals = known.groupBy(key, "date_time").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(name) for name, c in sums.items()])
+    return G.with_earlier_sums(totals, [key], "date_time", ["n", *sums]).drop("n", *sums)
+
+
+def point_in_time_history(rows: DataFrame) -> DataFrame:
+    """History of each row's hotel and destination as it stood when the search was made.
+
+    Only rows with an earlier ``date_time`` count, so no row sees its own outcome, that of
+    its search, or anything later.  A hotel without history gets the prior rates and 0, a
+    destination without history NULL averages.
+    """
+    hotels = history_before(rows, S.ITEM_KEY, {"clicks": "click_bool", "bookings": "booking_bool", "positions": "position"})
+    places = history_before(rows, "srch_destination_id", {"dest_bookings": "booking_bool", "prices": "price_usd", "stars": "prop_starrating"})
+    places = places.withColumnRenamed("before_n", "dest_n")
+    joined = rows.join(hotels, [S.ITEM_KEY, "date_time"], "left").join(places, ["srch_destination_id", "date_time"], "left")
+    n, m = F.coalesce("before_n", F.lit(0)), F.coalesce("dest_n", F.lit(0))
+    found = lambda c: F.coalesce(c, F.lit(0))
+    out = joined.select(
+        S.SEARCH_KEY,
+        S.ITEM_KEY,
+        "price_usd",
+        E.smoothed_rate(found("before_clicks"), n).alias("prop_click_rate"),
+        E.smoothed_rate(found("before_bookings"), n).alias("prop_booking_rate"),
+        F.when(n > 0, F.col("before_positions") / n).otherwise(F.lit(0.0)).alias("prop_avg_position"),
+        F.log1p(n.cast("double")).alias("prop_impression_count"),
+        F.when(m > 0, F.col("before_prices") / m).alias("dest_avg_price"),
+        F.when(m > 0, F.col("before_stars") / m).alias("dest_avg_star"),
+        E.smoothed_rate(found("before_dest_bookings"), m).alias("dest_booking_rate"),
+    )
+    # greatest() skips NULLs, so a destination without history is left out by hand.
+    return out.withColumn("price_vs_dest_avg", F.when(F.col("dest_avg_price").isNotNull(), F.col("price_usd") / F.greatest("dest_avg_price", F.lit(1.0)))).drop("price_usd")

@@ -119,3 +119,45 @@ def add_ips_weights(rows: DataFrame, fit: DataFrame, clip_percentile: float = co
         F.max("_wmax").alias("_wmax"),
     ).select(F.when(F.col("_nclicked") > 0, F.col("_pct")).otherwise(F.col("_wmax")).alias("cap"))
     return with_w.crossJoin(F.broadcast(cap)).withColumn("ips_weight", F.least(F.col("raw_weight"), F.col("cap")))
+
+
+def fit_by_segment(rows: DataFrame, segment: str, low: float = -1.0, high: float = 3.0) -> DataFrame:
+    """One power-law fit per value of ``segment``, with ``beta`` between ``low`` and ``high``.
+
+    Returns the segment, ``alpha``, ``beta``, ``sse``, ``positions`` and ``random_rows``.  A segment with
+    one position or without clicks has no slope to fit: it gets beta 1 and the click
+    rate of its lowest position.
+    """
+    from staysort.sources.tables import staged
+
+    curve = rows.groupBy(segment, "position").agg(F.count(F.lit(1)).alias("impressions"), F.avg(F.col("click_bool").cast("double")).alias("ctr"))
+    curve = staged(curve)
+    facts = curve.groupBy(segment).agg(
+        F.count(F.lit(1)).cast("int").alias("positions"),
+        F.sum("impressions").cast("long").alias("random_rows"),
+        F.max("ctr").alias("_top"),
+        F.min_by("ctr", "position").alias("_first"),
+    )
+    place = F.col("position").cast("double")
+    best = facts.select(segment, F.lit((low + high) / 2).alias("beta"))
+    for reach, step in (((high - low) / 2, 0.01), (0.02, 1e-4), (2e-4, 1e-6)):
+        half = round(reach / step)
+        tried = F.transform(F.sequence(F.lit(-half), F.lit(half)), lambda i: F.col("beta") + i * F.lit(step))
+        tried = best.select(segment, F.explode(F.array_distinct(F.transform(tried, lambda b: F.greatest(F.least(b, F.lit(high)), F.lit(low))))).alias("beta"))
+        z = F.pow(place, -F.col("beta"))
+        sums = curve.join(tried, segment).groupBy(segment, "beta").agg(F.sum(F.col("ctr") * z).alias("cz"), F.sum(z * z).alias("zz"))
+        # sum(c*c) is the same for every beta, so the best fit explains most: (sum cz)^2 / sum zz.
+        best = sums.groupBy(segment).agg(F.max_by(F.struct("beta", (F.col("cz") / F.col("zz")).alias("alpha")), F.struct(F.col("cz") * F.col("cz") / F.col("zz"), -F.col("beta"))).alias("fit"))
+        best = best.select(segment, "fit.beta", "fit.alpha")
+    flat = (F.col("positions") == 1) | (F.col("_top") == 0)
+    fits = facts.join(best, segment).select(
+        segment,
+        F.when(flat, F.col("_first")).otherwise(F.col("alpha")).alias("alpha"),
+        F.when(flat, F.lit(1.0)).otherwise(F.col("beta")).alias("beta"),
+        "positions",
+        "random_rows",
+    )
+    left = F.col("ctr") - F.col("alpha") * F.pow(place, -F.col("beta"))
+    return curve.join(fits, segment).groupBy(segment, "alpha", "beta", "positions", "random_rows").agg(F.sum(left * left).alias("sse")).select(
+        segment, "alpha", "beta", "sse", "positions", "random_rows"
+    )

@@ -36,6 +36,12 @@ def ips_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select(S.SEARCH_KEY, S.ITEM_KEY, "propensity", "ips_weight")
 
 
+def propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position curve fitted for each star rating, to see whether one curve serves all hotels."""
+    random = _rows(spark, data_dir).where("random_bool = 1 and prop_starrating > 0")
+    return PP.fit_by_segment(random, "prop_starrating")
+
+
 def _weighted_all(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = TB.staged(_rows(spark, data_dir))
     return PP.add_ips_weights(rows, PP.fit_propensity(rows))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from staysort import schema as S
 from staysort.functions import expr as E
+from staysort.functions import groups as G
 from staysort.functions.quantiles import exact_percentiles
 from staysort.sources import tables as TB
 
@@ -324,3 +325,35 @@ def destination_price_quantiles(spark: SparkSession, data_dir: str, accuracy: in
         F.percentile_approx("price_usd", [0.25, 0.5, 0.75, 0.95], accuracy).alias("q"),
     )
     return agg.select("srch_destination_id", "rows", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])])
+
+
+def column_drift(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: share of missing values in either table, and the largest gap between their cumulative distributions.
+
+    Both tables are reduced to counts per value in one aggregation; the cumulative
+    counts then run over value ranges.  A table without values has no distance.
+    """
+    both = _unpivot(old, columns).withColumn("is_new", F.lit(0)).unionAll(_unpivot(new, columns).withColumn("is_new", F.lit(1)))
+    counts = both.groupBy("column_name", "value").agg(F.count_if(F.col("is_new") == 0).alias("old"), F.count_if(F.col("is_new") == 1).alias("new"))
+    counts = TB.staged(counts)
+    totals = counts.groupBy("column_name").agg(
+        *[F.sum(c).alias(f"{c}_rows") for c in ("old", "new")],
+        *[F.sum(F.when(F.col("value").isNull(), F.col(c)).otherwise(0)).alias(f"{c}_missing") for c in ("old", "new")],
+    )
+    summed = G.with_earlier_sums(counts.where("value is not null"), ["column_name"], "value", ["old", "new"]).join(totals, "column_name")
+    share = lambda c: F.try_divide(F.col(f"before_{c}") + F.col(c), F.col(f"{c}_rows") - F.col(f"{c}_missing"))
+    gaps = summed.groupBy("column_name").agg(F.max(F.abs(share("old") - share("new"))).alias("distance"))
+    names = old.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(totals, "column_name", "left").join(gaps, "column_name", "left").select(
+        "column_name",
+        F.try_divide("old_missing", "old_rows").alias("labelled_missing"),
+        F.try_divide("new_missing", "new_rows").alias("unlabelled_missing"),
+        "distance",
+    )
+
+
+def serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the searches still to be ranked differ from the labelled log, column by column."""
+    labelled, unlabelled = TB.distinct_impressions(spark, data_dir), TB.distinct_unlabelled(spark, data_dir)
+    shared = [c for c in _numeric_columns(labelled, exclude=()) if c in _numeric_columns(unlabelled, exclude=()) and not c.endswith("_id")]
+    return column_drift(labelled, unlabelled, shared)

@@ -161,12 +161,37 @@ def training_inputs(spark: SparkSession, data_dir: str, sample: float | None = N
     return weighted, matrix.where(F.col("split") == "val"), matrix.where(F.col("split") == "test")
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: LM.RankerParams | None = None, sample: float | None = None):
-    """Train (or resume, or load a finished) ranker for this input; returns (model, test rows)."""
+def training_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand-over table for training a ranker elsewhere: split, grade, weight and the 40 features of every impression.
+
+    Writes one table per split below ``output`` (``train``, ``val``, ``test``), sorted so that the rows
+    of a search lie together, and beside it ``<split>-sizes`` with the rows per search in
+    the same order.  Only training rows have a weight.
+    """
+    out = output or scratch_path(spark, "training_table")
+    train, val, test = training_inputs(spark, data_dir, output=scratch_path(spark, "training_rows"))
+    features = [F.col(c).cast(S.feature_type(c)).alias(c) for c in [*S.RAW_FEATURES, *S.MATCH_FEATURES, *S.HISTORY_FEATURES]]
+    tables = []
+    for name, rows in (("train", train), ("val", val), ("test", test)):
+        weight = F.col("ips_weight") if name == "train" else F.lit(None).cast("double").alias("ips_weight")
+        chosen = rows.select(S.SEARCH_KEY, S.ITEM_KEY, "split", "grade", weight, *features)
+        tables.append(sinks.written(spark, chosen.orderBy(S.SEARCH_KEY, S.ITEM_KEY), f"{out}/{name}"))
+        sizes = tables[-1].groupBy(S.SEARCH_KEY).agg(F.count(F.lit(1)).cast("int").alias("items"))
+        sinks.write_table(sizes.orderBy(S.SEARCH_KEY), f"{out}/{name}-sizes")
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def trained_model(spark: SparkSession, data_dir: str, params: LM.RankerParams | None = None, sample: float | None = None, weighted: bool = True):
+    """Train (or resume, or load a finished) ranker for this input; returns (model, test rows, model folder).
+
+    ``weighted=False`` counts every training row alike instead of by its inverse propensity.
+    """
     params = params or LM.RankerParams()
     key = run_key(spark, data_dir, params, sample)
-    model_dir = table_path(spark, f"ranker-{key}")
+    model_dir = table_path(spark, f"ranker-{key}" if weighted else f"ranker-unweighted-{key}")
     train, val, test = training_inputs(spark, data_dir, sample, output=table_path(spark, f"matrix-{key}"))
+    if not weighted:
+        train = train.withColumn("ips_weight", F.lit(1.0))
     model = LM.Trainer(spark, params, model_dir).fit(train, val, S.FEATURES)
     return model, test, model_dir
 
@@ -177,6 +202,25 @@ def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return LM.predict(test, model, [S.SEARCH_KEY, S.ITEM_KEY])
 
 
+def compare_scorers(scored: DataFrame, scorers: list[str]) -> DataFrame:
+    """NDCG@5, NDCG@10 and MRR of several score columns over the searches that were shown in random order."""
+    per = per_search_metrics(scored, score={s: s for s in scorers}, extra_aggs=[F.min(F.coalesce("random_bool", F.lit(0))).alias("random")])
+    mean = lambda c: F.coalesce(F.avg(c), F.lit(0.0))
+    row = lambda s: F.struct(F.lit(s).alias("scorer"), F.count(F.lit(1)).alias("searches"), mean(f"{s}_ndcg_5").alias("ndcg_5"), mean(f"{s}_ndcg_10").alias("ndcg_10"), mean(f"{s}_rr").alias("mrr"))
+    return per.where("random = 1").agg(F.array(*[row(s) for s in scorers]).alias("rows")).select(F.explode("rows").alias("r")).select("r.*")
+
+
+def ips_weighting_effect(spark: SparkSession, data_dir: str, params: LM.RankerParams | None = None) -> DataFrame:
+    """Does weighting by inverse propensity help?  Rankers trained with and without it, on random test searches."""
+    keys = [S.SEARCH_KEY, S.ITEM_KEY]
+    weighted, test, _ = trained_model(spark, data_dir, params)
+    unweighted, _, _ = trained_model(spark, data_dir, params, weighted=False)
+    scored = LM.predict(test, weighted, [*keys, "position", "grade", "random_bool"]).withColumnRenamed("score", "weighted")
+    scored = scored.join(LM.predict(test, unweighted, keys).withColumnRenamed("score", "unweighted"), keys)
+    scored = TB.staged(scored.withColumn("displayed", -F.col("position").cast("double")))
+    return compare_scorers(scored, ["weighted", "unweighted", "displayed"])
+
+
 def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _, _ = trained_model(spark, data_dir)
     rows = [(int(r), float(a), float(b), int(r) == model.best_round) for r, a, b in model.history]

@@ -147,6 +147,20 @@ HISTORY_FEATURES = PROPERTY_HISTORY_FEATURES + DESTINATION_HISTORY_FEATURES + ["
 # The 40 ranking features, in the sorted order the matrix uses.
 FEATURES = sorted(RAW_FEATURES + MATCH_FEATURES + HISTORY_FEATURES)
 
+# Features that count or rank; the other derived ones are doubles.
+WHOLE_NUMBER_FEATURES = [
+    "total_guests",
+    "price_rank_in_query",
+    "competitor_rate_advantage",
+    "competitor_rate_disadvantage",
+    "competitor_inv_advantage",
+]
+
+
+def feature_type(name: str) -> T.DataType:
+    """Type of a feature: as in the log, where the log has it."""
+    return T.IntegerType() if name in WHOLE_NUMBER_FEATURES else DECLARED_TYPES.get(name, T.DoubleType())
+
 
 def feature_category(name: str) -> str:
     """Family of a ranking feature: Raw, Match (within its search) or Historical (past traffic)."""
