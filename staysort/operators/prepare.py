@@ -160,21 +160,14 @@ def rule_failures(df: DataFrame) -> DataFrame:
     )
 
 
-def rule_failure_counts(df: DataFrame) -> DataFrame:
-    """One row per rule (all rules, value rules plus 'duplicate') with the number of failing rows."""
-    rules = validation_rules(df)
-    aggs = [F.count_if(~cond).alias(name) for name, cond in rules.items()]
-    counts = df.agg(*aggs, F.count("*").alias("_rows"))
-    distinct = df.select(*S.ROW_KEY).distinct().agg(F.count("*").alias("_distinct"))
-    both = counts.crossJoin(distinct)
-    names = list(rules) + ["duplicate"]
-    stacked = both.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("failing")) for n in rules],
-                F.struct(F.lit("duplicate").alias("rule"), (F.col("_rows") - F.col("_distinct")).alias("failing")),
-            )
-        ).alias("r")
-    ).select("r.rule", "r.failing")
-    assert len(names) == len(set(names))
-    return stacked
+def rule_failure_counts(df: DataFrame, failures: DataFrame | None = None) -> DataFrame:
+    """One row per rule (all value rules plus 'duplicate') with the number of failing rows.
+
+    ``failures`` is the stored result of ``rule_failures``, if there is one, so that the
+    rules need not be tried again.
+    """
+    names = df.sparkSession.createDataFrame([(name,) for name in validation_rules(df)], "rule string")
+    broken = (rule_failures(df) if failures is None else failures).groupBy("rule").agg(F.count(F.lit(1)).alias("failing"))
+    copies = df.groupBy(*S.ROW_KEY).agg((F.count(F.lit(1)) - 1).alias("again"))
+    repeated = copies.agg(F.lit("duplicate").alias("rule"), F.coalesce(F.sum("again"), F.lit(0)).cast("long").alias("failing"))
+    return names.join(broken, "rule", "left").select("rule", F.coalesce("failing", F.lit(0)).cast("long").alias("failing")).unionAll(repeated)

@@ -35,11 +35,10 @@ def prepare_unlabelled_impressions(spark: SparkSession, data_dir: str, output: s
 def validate_impressions(spark: SparkSession, data_dir: str, clean_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Failing rows per rule; rows breaking a value rule go to a quarantine table, the rest (de-duplicated) to the clean table."""
     raw = TB.read_impressions(spark, data_dir)
-    quarantine = PR.rule_failures(raw)
     clean = TB.distinct_rows(raw.where(PR.passes_all_rules(raw)))
-    sinks.write_table(quarantine, quarantine_path or scratch_path(spark, "quarantine"))
+    quarantine = sinks.written(spark, PR.rule_failures(raw), quarantine_path or scratch_path(spark, "quarantine"))
     sinks.write_table(clean, clean_path or scratch_path(spark, "clean_impressions"))
-    return PR.rule_failure_counts(raw)
+    return PR.rule_failure_counts(raw, quarantine)
 
 
 def split_searches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
