@@ -1,10 +1,11 @@
 """Near-duplicate vectors by NN-descent.
 
 A graph of approximate nearest neighbours starts from random-hyperplane leaves and
-is refined by joining each vector's neighbours with one another.  Where a list holds
-nothing but near duplicates it may be too short, so it is enlarged to everything its
-links can reach.  A brute-force audit on a bounded sample decides whether another
-round is needed.
+is refined by joining each vector's neighbours with one another.  A list that holds
+nothing but near duplicates is too short, so the group that the links found so far
+make counts as listed whole, and the nearest vectors outside it have a list of their
+own.  Every link that joins two groups is kept.  The rounds end when one joins no more
+groups and a brute-force audit of a fresh bounded sample finds no link between two.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 
 from staysort.llm.common import staged, table
 from staysort.llm.components import connected_components
+from staysort.llm.simhash import Groups
 from staysort.llm.vectors import matrix, usable
 from staysort.session import ship_package
 
-#: Neighbours per vector, vectors per leaf of the starting graph, leaves' trees, and rounds at most.
-NEIGHBOURS, LEAF, TREES, ROUNDS = 8, 512, 3, 6
+#: Neighbours per vector inside its group and outside, vectors per leaf of the starting graph, and leaves' trees.
+NEIGHBOURS, LEAF, TREES = 8, 512, 3
 #: Vectors of one label compared in one piece, and rows audited by brute force.
 BLOCK, AUDIT = 256, 200
-RECALL = 0.999
-LINKS = "a long, b long, likeness double"
+#: Links for the neighbour lists, and those that only say which groups belong together (``joins``).
+LINKS = "a long, b long, likeness double, joins boolean"
 
 
 def unit(embeddings: pd.Series, width: int) -> np.ndarray:
@@ -35,19 +37,33 @@ def unit(embeddings: pd.Series, width: int) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
-def closest(ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
-    """Links from each row to its ``k`` nearest among the others."""
-    n = len(rows)
-    if n < 2:
-        return pd.DataFrame({"a": [], "b": [], "likeness": []})
-    value = rows @ rows.T
-    np.fill_diagonal(value, -np.inf)
-    k = min(k, n - 1)
-    at = np.argpartition(-value, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"a": np.repeat(ids, k), "b": ids[at].ravel(), "likeness": np.take_along_axis(value, at, axis=1).ravel()})
+def spanning(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Fewest links that hold together everything that the links ``a``, ``b`` do."""
+    ids, at = np.unique(np.r_[a, b].astype(np.int64), return_inverse=True)
+    groups = Groups(len(ids))
+    groups.link(at[: len(a)], at[len(a) :])
+    root = groups.roots(np.arange(len(ids)))
+    found = np.flatnonzero(root != np.arange(len(ids)))
+    return pd.DataFrame({"a": ids[found], "b": ids[root[found]], "likeness": 0.0, "joins": True})
 
 
-def leaf_links(nodes: DataFrame, width: int, depth: int, seed: int) -> DataFrame:
+def closest(ids: np.ndarray, rows: np.ndarray, group: np.ndarray, k: int, least: float) -> pd.DataFrame:
+    """Links from each row to its ``k`` nearest inside its group and outside, and those that join groups."""
+    value = rows @ rows.T
+    np.fill_diagonal(value, -np.inf)
+    same = group[:, None] == group[None]
+    a, b = np.nonzero((value >= least) & ~same)
+    out, k = [spanning(ids[a], ids[b])], min(k, len(rows))
+    for side in (same, ~same):
+        near = np.where(side, value, -np.inf)
+        at = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        likeness = np.take_along_axis(near, at, axis=1)
+        row, place = np.nonzero(likeness > -np.inf)
+        out.append(pd.DataFrame({"a": ids[row], "b": ids[at[row, place]], "likeness": likeness[row, place], "joins": False}))
+    return pd.concat(out, ignore_index=True)
+
+
+def leaf_links(nodes: DataFrame, width: int, depth: int, seed: int, least: float) -> DataFrame:
     """Nearest neighbours within the leaves of some random-hyperplane trees.
 
     Leaves that hold too many rows, such as a dense cluster, are dealt out at random
@@ -63,30 +79,35 @@ def leaf_links(nodes: DataFrame, width: int, depth: int, seed: int) -> DataFrame
                     leaf = ((rows @ planes[tree] > 0) @ (1 << np.arange(depth, dtype=np.int64))) if depth else np.zeros(len(rows), np.int64)
                     yield part.assign(tree=tree, leaf=leaf)
 
-    dealt = staged(nodes.select("node", "label", "embedding").mapInPandas(deal, "node long, label long, embedding array<double>, tree int, leaf long"), "leaves")
+    dealt = staged(nodes.select("node", "label", "component", "embedding").mapInPandas(deal, "node long, label long, component long, embedding array<double>, tree int, leaf long"), "leaves")
     sizes = dealt.groupBy("tree", "label", "leaf").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("pieces"))
     pieces = dealt.join(sizes, ["tree", "label", "leaf"]).withColumn("piece", F.pmod(F.xxhash64("node", "tree", F.lit(seed)), "pieces"))
-    links = lambda rows: closest(rows["node"].to_numpy(np.int64), unit(rows["embedding"], width), NEIGHBOURS)
-    return pieces.select("tree", "label", "leaf", "piece", "node", "embedding").groupBy("tree", "label", "leaf", "piece").applyInPandas(links, LINKS)
+    links = lambda rows: closest(rows["node"].to_numpy(np.int64), unit(rows["embedding"], width), rows["component"].to_numpy(np.int64), NEIGHBOURS, least)
+    return pieces.select("tree", "label", "leaf", "piece", "node", "component", "embedding").groupBy("tree", "label", "leaf", "piece").applyInPandas(links, LINKS)
 
 
-def best_links(links: DataFrame) -> DataFrame:
-    """The ``NEIGHBOURS`` best distinct links of every vector, the smaller id first where they tie."""
+def best_links(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``NEIGHBOURS`` best distinct links of every vector inside its group and outside, the smaller id first where they tie."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+    placed = links.join(of("a"), "a", "left").join(of("b"), "b", "left").withColumn("same", F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False)))
     ordered = F.array_sort(F.collect_set(F.struct((-F.col("likeness")).alias("far"), "b")))
-    kept = links.groupBy("a").agg(F.slice(ordered, 1, NEIGHBOURS).alias("near"))
-    return kept.select("a", F.explode("near").alias("l")).select("a", F.col("l.b").alias("b"), (-F.col("l.far")).alias("likeness"))
+    kept = placed.groupBy("a", "same").agg(F.slice(ordered, 1, NEIGHBOURS).alias("near"))
+    return kept.select("a", "same", F.explode("near").alias("l")).select("a", F.col("l.b").alias("b"), (-F.col("l.far")).alias("likeness"), "same")
 
 
-def descend(graph: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+def descend(graph: DataFrame, nodes: DataFrame, width: int, least: float) -> DataFrame:
     """One round: compare the neighbours of each vector, in either direction, with one another.
 
     A vector that very many others have as their neighbour meets them in pieces.
+    Returns links better than the worst of a full list, and those that join groups.
     """
     around = graph.select("a", "b").unionAll(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     counts = around.groupBy("a").agg(F.ceil(F.count("*") / (8 * NEIGHBOURS)).alias("pieces"))
     dealt = around.join(staged(counts, "hubs"), "a").withColumn("piece", F.pmod(F.xxhash64("b"), "pieces"))
-    worst = graph.groupBy("a").agg(F.min("likeness").alias("worst")).withColumnRenamed("a", "node")
-    members = dealt.join(staged(nodes.join(worst, "node", "left").select(F.col("node").alias("b"), "embedding", "worst"), "members"), "b")
+    worst = lambda side: F.when(F.count_if(side) >= NEIGHBOURS, F.min(F.when(side, F.col("likeness"))))
+    bars = graph.groupBy(F.col("a").alias("node")).agg(worst(F.col("same")).alias("inside"), worst(~F.col("same")).alias("outside"))
+    known = nodes.join(bars, "node", "left").select(F.col("node").alias("b"), "component", "embedding", "inside", "outside")
+    members = dealt.join(staged(known, "members"), "b")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left = None
@@ -105,20 +126,25 @@ def descend(graph: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def compare(part: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
         if not len(part):
             return
-        rows, ids, worst = unit(part["embedding"], width), part["b"].to_numpy(np.int64), part["worst"].fillna(-2).to_numpy(float)
-        out = []
+        rows, ids, group = unit(part["embedding"], width), part["b"].to_numpy(np.int64), part["component"].to_numpy(np.int64)
+        inside, outside = part["inside"].fillna(-2).to_numpy(float), part["outside"].fillna(-2).to_numpy(float)
+        out, joins = [], []
         for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(part)]):
             value = rows[lo:hi] @ rows[lo:hi].T
-            a, b = np.nonzero(value > worst[lo:hi, None])
+            same = group[lo:hi, None] == group[None, lo:hi]
+            a, b = np.nonzero((value >= least) & ~same)
+            joins.append((ids[lo + a], ids[lo + b]))
+            a, b = np.nonzero(value > np.where(same, inside[lo:hi, None], outside[lo:hi, None]))
             apart = a != b
             a, b = a[apart], b[apart]
             out.append((ids[lo + a], ids[lo + b], value[a, b]))
         a, b, likeness = (np.concatenate(x) for x in zip(*out))
-        found = pd.DataFrame({"a": a, "b": b, "likeness": likeness})
+        found = pd.DataFrame({"a": a, "b": b, "likeness": likeness, "joins": False})
         yield found.drop_duplicates(["a", "b"])
+        yield spanning(*(np.concatenate(x) for x in zip(*joins)))
 
-    new = members.select("a", "piece", "b", "embedding", "worst").repartition("a", "piece").sortWithinPartitions("a", "piece").mapInPandas(run, LINKS)
-    return best_links(graph.unionAll(new))
+    dealt = members.select("a", "piece", "b", "component", "embedding", "inside", "outside").repartition("a", "piece")
+    return dealt.sortWithinPartitions("a", "piece").mapInPandas(run, LINKS)
 
 
 def exact_links(nodes: DataFrame, groups: DataFrame, width: int, least: float) -> DataFrame:
@@ -143,27 +169,22 @@ def exact_links(nodes: DataFrame, groups: DataFrame, width: int, least: float) -
     return one.groupBy(*key).cogroup(other.groupBy(*key)).applyInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def found_share(nodes: DataFrame, groups: DataFrame, width: int, least: float) -> float:
-    """Share of the true links of sampled vectors whose two ends the groups hold together."""
-    grouped = nodes.join(groups, "node", "left").select("node", "label", "embedding", F.coalesce("component", "node").alias("component"))
-    sample = grouped.orderBy(F.xxhash64("node"), "node").limit(AUDIT // 2).toPandas()
-    linked = grouped.where("node <> component").orderBy(F.xxhash64("node"), "node").limit(AUDIT // 2).toPandas()
-    sample = pd.concat([sample, linked], ignore_index=True)
-    if not len(sample):
-        return 1.0
-    asked = unit(sample["embedding"], width)
+def missed_links(nodes: DataFrame, width: int, least: float, seed: int) -> DataFrame:
+    """Links between groups that a brute-force search finds for sampled vectors; half of these have a group already."""
+    ordered = lambda rows: rows.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(AUDIT // 2).toPandas()
+    sample = pd.concat([ordered(nodes), ordered(nodes.where("node <> component"))], ignore_index=True)
+    asked = unit(sample["embedding"], width) if len(sample) else np.zeros((0, width))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in frames:
-            if len(part):
+            if len(part) and len(sample):
                 close = unit(part["embedding"], width) @ asked.T >= least
                 close &= part["label"].to_numpy()[:, None] == sample["label"].to_numpy()[None]
-                close &= part["node"].to_numpy()[:, None] != sample["node"].to_numpy()[None]
-                together = part["component"].to_numpy()[:, None] == sample["component"].to_numpy()[None]
-                yield pd.DataFrame({"links": [int(close.sum())], "found": [int((close & together).sum())]})
+                close &= part["component"].to_numpy()[:, None] != sample["component"].to_numpy()[None]
+                a, b = np.nonzero(close)
+                yield spanning(part["node"].to_numpy()[a], sample["node"].to_numpy()[b])
 
-    row = grouped.mapInPandas(run, "links long, found long").agg(F.sum("links").alias("links"), F.sum("found").alias("found")).first()
-    return row["found"] / row["links"] if row["links"] else 1.0
+    return nodes.mapInPandas(run, LINKS)
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -183,13 +204,24 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     facts = nodes.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width"), F.count_distinct("label").alias("labels")).first()
     width = facts["width"] or 0
     depth = max(0, round(np.log2(max(facts["n"], 1) / max(facts["labels"], 1) / LEAF)))
-    graph = staged(best_links(leaf_links(nodes, width, depth, seed=0)), "graph")
-    for turn in range(1, ROUNDS + 1):
-        graph = staged(descend(graph, nodes, width), "graph")
-        groups = staged(connected_components(graph.where(F.col("likeness") >= least - 1e-12).select("a", "b")), "vector-groups")
-        if turn == ROUNDS or found_share(nodes, groups, width, least) >= RECALL:
-            break
-        graph = staged(best_links(graph.unionAll(leaf_links(nodes, width, depth, seed=turn))), "graph")
+    groups = nodes.select("node", F.col("node").alias("component")).limit(0)
+    grouped = lambda: nodes.join(groups, "node", "left").select("node", "label", "embedding", F.coalesce("component", "node").alias("component"))
+    near = lambda links: links.where("not joins").select("a", "b", "likeness")
+    reach, turn = least - 1e-12, 0
+    found = staged(leaf_links(grouped(), width, depth, turn, reach), "links-found")
+    links = near(found)
+    while True:
+        joins = found.where("joins").select("a", "b")
+        if not joins.isEmpty():
+            groups = staged(connected_components(joins.unionAll(groups.toDF("a", "b"))), "vector-groups")
+        graph = staged(best_links(links, groups), "graph")
+        found, turn = staged(descend(graph, grouped(), width, reach), "links-found"), turn + 1
+        if found.where("joins").isEmpty():
+            missed = staged(missed_links(grouped(), width, least, turn), "links-missed")
+            if missed.isEmpty():
+                break
+            found = staged(found.unionAll(missed).unionAll(leaf_links(grouped(), width, depth, turn, reach)), "links-found")
+        links = graph.select("a", "b", "likeness").unionAll(near(found))
     counted = nodes.join(exact_links(nodes, groups, width, least), "node", "left").join(groups, "node", "left")
     counted = counted.select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
     marked = rows.withColumn("fit", usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull())

@@ -40,3 +40,14 @@ def test_links_and_groups(spark, monkeypatch, leaf, block):
 
 def test_empty_table(spark):
     assert nd.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_dense_clusters_that_touch_are_one_group(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for pair in range(6):
+        v, u = np.linalg.qr(draw.normal(size=(16, 2)))[0].T
+        for centre in (v, 0.985 * v + (1 - 0.985**2) ** 0.5 * u):
+            rows += [(len(rows) + i, (centre + draw.normal(size=16) * 1e-4).tolist(), 0) for i in range(30)]
+    found = nd.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert all((r["component_id"], r["n_links"]) == (r["vec_id"] // 60 * 60, 59) for r in found)
