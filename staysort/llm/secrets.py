@@ -106,12 +106,18 @@ def log_ratio(random: np.ndarray, ordinary: np.ndarray, prior: float = 10.0) ->
 
 
 def random_spans(text: str, taken: list[Span], ratio: np.ndarray, threshold: float) -> list[Span]:
-    """Candidate strings outside the spans already taken whose mean log-likelihood ratio exceeds the threshold."""
-    found = []
+    """Candidate strings whose mean log-likelihood ratio exceeds the threshold.
+
+    A span already taken ends a candidate; what stands before and after it is judged on its own.
+    """
+    found, parts, at = [], [], 0
+    for start, _, end in sorted(taken):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    text = "".join([*parts, text[at:]])
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(s < end and start < e for s, _, e in taken):
-            continue
         code = CODES[np.frombuffer(("\x7f" + match.group()).encode("ascii"), np.uint8)]
         if ratio[code[:-1] * SIZE + code[1:]].mean() > threshold:
             found.append((start, "random", end))
