@@ -9,7 +9,9 @@ n-grams with the words they imitate, and so most of their score.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,26 +26,33 @@ BUCKETS = 1 << 14
 SAMPLE_DOCS = 10_000
 SAMPLE_WORDS = 400
 THRESHOLD = 0.3
+#: Bytes of a word whose subwords are in memory at once.
+PIECE = 1 << 16
 
 
-def subwords(word: bytes) -> list[int]:
-    """Buckets of a word's character 3- to 5-grams and of the word itself, with its ends marked."""
-    marked = b"<" + word.lower()[:60] + b">"
-    n = len(marked)
-    return [zlib.crc32(marked[i : i + k]) % BUCKETS for k in (3, 4, 5) for i in range(n - k + 1)] + [zlib.crc32(marked) % BUCKETS]
+def subwords(word: bytes) -> Iterator[list[int]]:
+    """Buckets of a word's character 3- to 5-grams and of the word itself, with its ends marked.
+
+    Text without spaces is one long word, so they come in pieces of bounded size.
+    """
+    marked = b"<" + word.lower() + b">"
+    for start in range(0, len(marked), PIECE):
+        part = marked[start : start + PIECE + 4]  # the last n-grams end in the next piece
+        yield [zlib.crc32(part[i : i + k]) % BUCKETS for k in (3, 4, 5) for i in range(min(PIECE, len(part) - k + 1))]
+    yield [zlib.crc32(marked) % BUCKETS]
 
 
 def bags(texts: list[list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's mean word, a word being the mean of its subwords, as (buckets, weights)."""
-    known: dict[bytes, np.ndarray] = {}
+    known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
     out = []
     for found in texts:
         for word in found:
             if word not in known:
-                known[word] = np.array(subwords(word), np.int32)
+                counts = Counter(chain.from_iterable(subwords(word)))
+                known[word] = np.array(list(counts), np.int32), np.array(list(counts.values())) / counts.total()
         parts = [known[w] for w in found]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        weights = np.bincount(np.concatenate(parts), np.repeat(1 / sizes / len(parts), sizes)) if parts else np.zeros(0)
+        weights = np.bincount(*map(np.concatenate, zip(*parts))) / len(parts) if parts else np.zeros(0)
         at = np.flatnonzero(weights)
         out.append((at.astype(np.uint16), weights[at].astype(np.float32)))
         if len(known) > 400_000:
@@ -103,8 +112,10 @@ class Scores(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) >= self.most:
             self.clear()
-        at = subwords(word)
-        value = self[word] = sum(map(self.weights.__getitem__, at)) / len(at)
+        total, count = 0.0, 0
+        for at in subwords(word):
+            total, count = total + sum(map(self.weights.__getitem__, at)), count + len(at)
+        value = self[word] = total / count
         return value
 
 

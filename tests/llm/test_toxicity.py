@@ -1,6 +1,10 @@
 """Held-out accuracy on made-up texts with planted insults, some misspelt."""
 
 import random
+import zlib
+from itertools import chain
+
+import numpy as np
 
 from staysort.llm import toxicity
 
@@ -35,3 +39,14 @@ def test_no_labels_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(docs, none).first()["score"] < 0.01
     assert toxicity.score_toxicity(docs.where("doc_id < 0"), none).count() == 0
+
+
+def test_long_words_count_whole(monkeypatch):
+    weights = np.zeros(toxicity.BUCKETS)
+    weights[zlib.crc32(b"idiot") % toxicity.BUCKETS] = 1  # a made-up toxic text for the test
+    word = b"a_" * 50 + b"idiot" + b"_b" * 50
+    whole = [sorted(chain.from_iterable(toxicity.subwords(w))) for w in (b"a", word)]
+    assert toxicity.Scores(weights)[word] > 0
+    for size in (1, 7, 100):
+        monkeypatch.setattr(toxicity, "PIECE", size)
+        assert [sorted(chain.from_iterable(toxicity.subwords(w))) for w in (b"a", word)] == whole
