@@ -38,15 +38,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed integer) of every whole text."""
+    """``doc_id``, ``fingerprint`` (the 64 bits as a signed integer) and ``text_hash`` of every whole text."""
     ship_package(docs.sparkSession)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in by_bytes(frames, "text"):
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "fingerprint": [fingerprint(t, shingle) for t in rows["text"]]})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "fingerprint": [fingerprint(t, shingle) for t in rows["text"]], "text_hash": rows["text_hash"]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, fingerprint long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(run, f"doc_id {kind}, fingerprint long, text_hash long")
 
 
 class Groups:
@@ -175,6 +175,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     component that has other ids.  Extra columns are ignored; an empty table gives
     an empty result.
     """
+    return grouped_rows(docs, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def grouped_rows(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """The fingerprints of all rows with ``component_id`` and ``component``, a fingerprint that names the group even where ids are missing."""
     marked = staged(fingerprints(docs, shingle), "fingerprints")
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     if max_bits:
@@ -182,20 +187,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
         joined = classes.join(found, classes["fingerprint"] == found["node"], "left")
         classes = joined.select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
         named = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
-        classes = classes.join(named, "component").select("fingerprint", "component_id")
+        classes = classes.join(named, "component").select("fingerprint", "component", "component_id")
     else:
-        classes = classes.withColumnRenamed("smallest", "component_id")
-    return marked.join(staged(classes, "fingerprint-classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+        classes = classes.select("fingerprint", F.col("fingerprint").alias("component"), F.col("smallest").alias("component_id"))
+    return marked.join(staged(classes, "fingerprint-classes"), "fingerprint")
 
 
 def keep_first_of_each(docs: DataFrame, **settings) -> DataFrame:
-    """The documents with one of each near-duplicate group: the one with the smallest ``doc_id``.
+    """The documents with one row of each near-duplicate group: the smallest ``doc_id``, then the smallest text hash.
 
-    Rows that repeat this ``doc_id`` are reduced to one.
+    Missing and repeated ids are no reason to drop a row; it goes only if its text has a near duplicate that stays.
     """
-    first = near_duplicates(docs, **settings).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"])).select(*[docs[c] for c in docs.columns])
-    return kept.dropDuplicates(["doc_id"])
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
+    first = grouped_rows(docs, **settings).groupBy("component").agg(F.min(order).alias("f"))
+    first = first.select(F.col("component").alias("first_group"), F.col("f.doc_id").alias("first_id"), F.col("f.text_hash").alias("first_hash"))
+    same = docs["doc_id"].eqNullSafe(first["first_id"]) & (F.xxhash64(docs["text"]) == first["first_hash"])
+    return docs.join(first, same).dropDuplicates(["first_group"]).drop("first_group", "first_id", "first_hash")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

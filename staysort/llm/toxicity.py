@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -145,6 +145,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[list[bytes
     return [w.split() for w in rows["words"]], (rows["toxic"] > 0).to_numpy(dtype=int)
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column]:
+    """Learn from the labelled documents; returns a function that scores a text column row by row."""
+    ship_package(docs.sparkSession)
+    weights, bias = train(*labelled_sample(docs, labels))
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = Scores(weights)
+        for texts in batches:
+            logits = [bias + (sum(map(known.__getitem__, found)) / len(found) if (found := words(t)) else 0.0) for t in texts]
+            yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -50, 50))))
+
+    return F.pandas_udf(run, "double")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (probability of being toxic) for every row of ``doc_id``, ``text``.
 
@@ -153,17 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of the bias.  Rows are independent, so repeated ids and extra columns make no
     difference; without labels every score is close to 0.
     """
-    ship_package(docs.sparkSession)
-    weights, bias = train(*labelled_sample(docs, labels))
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Scores(weights)
-        for rows in by_bytes(frames, "text"):
-            logits = [bias + (sum(map(known.__getitem__, found)) / len(found) if (found := words(t)) else 0.0) for t in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": 1 / (1 + np.exp(-np.clip(logits, -50, 50)))})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, score double")
+    return docs.select("doc_id", toxic_share(docs, labels)("text").alias("score"))
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -172,9 +176,8 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
-    bad = score_toxicity(docs, labels.where(~held_out())).where(F.col("score") >= threshold).select(F.col("doc_id").alias("toxic_id"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["toxic_id"]), "left_anti")
+    """The documents that score below the threshold, with all their columns; each row is judged by its own text."""
+    return docs.where(toxic_share(docs, labels.where(~held_out()))("text") < threshold)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_documents_with_copies_edits_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_missing_and_repeated_ids_cost_no_distinct_text(spark):
+    draw = random.Random(6)
+    a, b, c, d = (" ".join(draw.choice("abcdefgh") * draw.randrange(1, 5) for _ in range(50)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (5, c), (6, d)]
+    kept = simhash.keep_first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, a), (0, b), (5, c), (5, d)])

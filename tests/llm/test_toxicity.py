@@ -50,3 +50,12 @@ def test_long_words_count_whole(monkeypatch):
     for size in (1, 7, 100):
         monkeypatch.setattr(toxicity, "PIECE", size)
         assert [sorted(chain.from_iterable(toxicity.subwords(w))) for w in (b"a", word)] == whole
+
+
+def test_rows_are_dropped_by_their_own_text(spark, monkeypatch):
+    weights = np.zeros(toxicity.BUCKETS)
+    weights[zlib.crc32(b"<idiot>") % toxicity.BUCKETS] = 1000  # a made-up toxic text for the test
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: (weights, -5.0))
+    docs = spark.createDataFrame([(None, "idiot"), (None, "fine"), (None, "good"), (4, "idiot"), (4, "well")], "doc_id long, text string")
+    kept = toxicity.without_toxic(docs, spark.createDataFrame([(4, 1)], "doc_id long, toxic int"))
+    assert sorted(r["text"] for r in kept.collect()) == ["fine", "good", "well"]
