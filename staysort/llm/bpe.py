@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm.common import by_bytes, table
+from staysort.llm.common import by_bytes, map_frames, table
 from staysort.session import ship_package
 
 #: The split pattern published with the rank files.
@@ -169,7 +169,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "token_ids": [encoder.encode(t or "") for t in rows["text"]]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, token_ids binary")
+    return map_frames(docs.select("doc_id", "text"), run, f"doc_id {kind}, token_ids binary")
 
 
 def decode_tokens(encoded: DataFrame, ranks: str | None = None) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from staysort.session import scratch_path, ship_package
 
@@ -53,6 +56,17 @@ def by_bytes(frames: Iterator[pd.DataFrame], column: str, most: int = 8_000_000)
             yield rows.reset_index(drop=True)
 
 
+def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``mapInPandas`` that keeps whole numbers exact beside nulls, where pandas alone would turn the column into floats."""
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in run(batch.to_pandas(integer_object_nulls=True) for batch in batches):
+            yield pa.RecordBatch.from_pandas(rows, schema=arrow, preserve_index=False)
+
+    return df.mapInArrow(convert, schema)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 

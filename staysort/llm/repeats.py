@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm.common import WordHashes, by_bytes, table, words
+from staysort.llm.common import WORD, WordHashes, by_bytes, table, words
 from staysort.session import ship_package
 
 WINDOW = 50
@@ -195,7 +195,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         small = zstandard.ZstdCompressor()
         for rows in by_bytes(frames, "text"):
-            slots = spread(rows["doc_id"].fillna(0).to_numpy(np.int64), groups)
+            slots = spread(rows["doc_id"].to_numpy(np.int64), groups)
             yield pd.DataFrame({"slot": slots, "doc_id": rows["doc_id"], "packed": [small.compress((t or "").encode("utf-8", "surrogatepass")) for t in rows["text"]]})
 
     def cut(texts: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
@@ -207,7 +207,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         large, out = zstandard.ZstdDecompressor(), []
         for key, raw in zip(texts["doc_id"], texts["packed"]):
             found = large.decompress(raw).split()
-            lo, hi = (0, 0) if pd.isna(key) else np.searchsorted(ids, [int(key), int(key) + 1])
+            lo, hi = np.searchsorted(ids, [key, key + 1])
             removed = 0
             kept = found
             if hi > lo:
@@ -218,8 +218,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((key, len(found), removed, b" ".join(kept).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"])
 
-    texts = docs.select("doc_id", "text").mapInPandas(packed, "slot int, doc_id long, packed binary")
-    return texts.groupBy("slot").cogroup(found.groupBy("slot")).applyInPandas(cut, "doc_id long, n_words long, n_removed long, kept string")
+    texts = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(packed, "slot int, doc_id long, packed binary")
+    cut_texts = texts.groupBy("slot").cogroup(found.groupBy("slot")).applyInPandas(cut, "doc_id long, n_words long, n_removed long, kept string")
+    whole = docs.where("doc_id is null").select(F.col("doc_id").cast("long"), F.coalesce(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.array()).alias("found"))
+    return cut_texts.unionAll(whole.select("doc_id", F.size("found").cast("long"), F.lit(0).cast("long"), F.array_join("found", " ")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm.common import by_bytes, table
+from staysort.llm.common import by_bytes, map_frames, table
 from staysort.session import ship_package
 
 #: Credential assignments; the value (group 2) counts from 12 characters on.
@@ -145,9 +145,7 @@ def scan_secrets(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
             yield rows.assign(spans=spans)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, text string, spans array<struct<start: long, kind: string, end: long>>"
-    )
+    return map_frames(docs.select("doc_id", "text"), run, f"doc_id {kind}, text string, spans array<struct<start: long, kind: string, end: long>>")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", **settings) -> DataFrame:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm.common import by_bytes, lowered_words, staged, table
+from staysort.llm.common import by_bytes, lowered_words, map_frames, staged, table
 from staysort.llm.components import connected_components
 from staysort.session import ship_package
 
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "fingerprint": [fingerprint(t, shingle) for t in rows["text"]], "text_hash": rows["text_hash"]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(run, f"doc_id {kind}, fingerprint long, text_hash long")
+    return map_frames(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), run, f"doc_id {kind}, fingerprint long, text_hash long")
 
 
 class Groups:

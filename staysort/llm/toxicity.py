@@ -18,13 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm.common import by_bytes, table, words
+from staysort.llm.common import by_bytes, map_frames, table, words
 from staysort.session import ship_package
 
 BUCKETS = 1 << 14
-#: Training takes at most so many labelled documents, and so many words drawn from each.
-SAMPLE_DOCS = 10_000
-SAMPLE_WORDS = 400
+#: Training takes at most so many labelled documents; their n-gram bags are what the driver holds.
+SAMPLE_DOCS = 6_000
 THRESHOLD = 0.3
 #: Bytes of a word whose subwords are in memory at once.
 PIECE = 1 << 16
@@ -42,26 +41,23 @@ def subwords(word: bytes) -> Iterator[list[int]]:
     yield [zlib.crc32(marked) % BUCKETS]
 
 
-def bags(texts: list[list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's mean word, a word being the mean of its subwords, as (buckets, weights)."""
-    known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
-    out = []
-    for found in texts:
-        for word in found:
-            if word not in known:
-                counts = Counter(chain.from_iterable(subwords(word)))
-                known[word] = np.array(list(counts), np.int32), np.array(list(counts.values())) / counts.total()
-        parts = [known[w] for w in found]
-        weights = np.bincount(*map(np.concatenate, zip(*parts))) / len(parts) if parts else np.zeros(0)
-        at = np.flatnonzero(weights)
-        out.append((at.astype(np.uint16), weights[at].astype(np.float32)))
-        if len(known) > 400_000:
-            known.clear()
-    return out
+def bag(found: list[bytes], known: dict[bytes, tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """A text's mean word, a word being the mean of its subwords, as (buckets, weights); ``known`` remembers words."""
+    total = np.zeros(BUCKETS)
+    for word, times in Counter(found).items():
+        if word not in known:
+            if len(known) > 50_000:
+                known.clear()
+            counts = Counter(chain.from_iterable(subwords(word)))
+            known[word] = np.array(list(counts), np.int32), np.array(list(counts.values())) / counts.total()
+        at, share = known[word]
+        total[at] += times * share
+    at = np.flatnonzero(total)
+    return at.astype(np.uint16), (total[at] / max(len(found), 1)).astype(np.float32)
 
 
-def train(texts: list[list[bytes]], labels: np.ndarray, width: int = 8, steps: int = 1000, batch: int = 64, rate: float = 0.001, decay: float = 1e-2) -> tuple[np.ndarray, float]:
-    """Fit embeddings and softmax layer; returns each bucket's share in the toxic logit, and the bias.
+def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int = 8, steps: int = 1000, batch: int = 64, rate: float = 0.001, decay: float = 1e-2) -> tuple[np.ndarray, float]:
+    """Fit embeddings and softmax layer to bags of subwords; returns each bucket's share in the toxic logit, and the bias.
 
     Both layers are linear, so after training their product is all that scoring
     needs.  Without both classes among the labels every score is the toxic share.
@@ -69,7 +65,6 @@ def train(texts: list[list[bytes]], labels: np.ndarray, width: int = 8, steps: i
     labels = labels.astype(int)
     if len(set(labels.tolist())) < 2:
         return np.zeros(BUCKETS), (30.0 if labels.any() else -30.0)
-    rows = bags(texts)
     squares = sum(np.bincount(at, w.astype(float) ** 2, BUCKETS) for at, w in rows) / len(rows)
     scale = np.maximum(squares, 1e-9) ** 0.5  # rare subwords learn as fast as common ones
     draw = np.random.default_rng(11)
@@ -119,30 +114,33 @@ class Scores(dict):
         return value
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[list[bytes]], np.ndarray]:
-    """At most ``SAMPLE_DOCS`` labelled documents, chosen by the hash of their id, as at most ``SAMPLE_WORDS`` drawn words each.
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Bags of at most ``SAMPLE_DOCS`` labelled documents, chosen by the hash of their id, and their labels.
 
-    The chosen ids are a bounded table, so they are broadcast to the documents.
+    The chosen ids are a bounded table, so they are broadcast to the documents.  The
+    tasks read the whole texts and send back bags, whose size has a bound of its own.
     """
     chosen = (
         labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).select(F.col("doc_id").alias("label_id"), "toxic")
     )
 
-    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         for rows in by_bytes(frames, "text"):
-            out = []
-            for key, text in zip(rows["doc_id"], rows["text"]):
-                found = words(text)
-                if len(found) > SAMPLE_WORDS:
-                    at = np.random.default_rng(int(key) & 0xFFFFFFFF).choice(len(found), SAMPLE_WORDS, replace=False)
-                    found = [found[i] for i in np.sort(at)]
-                out.append(b" ".join(found))
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "words": out, "toxic": rows["toxic"]})
+            found = [bag(words(text), known) for text in rows["text"]]
+            yield pd.DataFrame({
+                "doc_id": rows["doc_id"],
+                "buckets": [at.tobytes() for at, _ in found],
+                "weights": [share.tobytes() for _, share in found],
+                "toxic": rows["toxic"],
+            })
 
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("doc_id", "text", "toxic")
-    rows = joined.mapInPandas(draw, "doc_id long, words binary, toxic int").toPandas().sort_values(["doc_id", "words"])
-    return [w.split() for w in rows["words"]], (rows["toxic"] > 0).to_numpy(dtype=int)
+    rows = map_frames(joined, run, "doc_id long, buckets binary, weights binary, toxic int").toPandas()
+    rows = rows.sort_values(["doc_id", "buckets", "weights"])
+    bags = [(np.frombuffer(at, np.uint16), np.frombuffer(share, np.float32)) for at, share in zip(rows["buckets"], rows["weights"])]
+    return bags, (rows["toxic"] > 0).to_numpy(dtype=int)
 
 
 def toxic_share(docs: DataFrame, labels: DataFrame) -> Callable[[str], Column]:

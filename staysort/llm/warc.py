@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysort.llm.common import by_bytes, staged, table
+from staysort.llm.common import by_bytes, map_frames, staged, table
 from staysort.session import scratch_path, ship_package
 
 INDEX = "page_id long, archive string, place long, length long, url string, payload_digest string, record_type string, refers_to long"
@@ -118,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
         if out is not None:
             out.close()
 
-    return staged(rows.select("page_id", "url", "payload", "sha", "first").mapInPandas(run, INDEX), "warc-index")
+    return staged(map_frames(rows.select("page_id", "url", "payload", "sha", "first"), run, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
     wanted = index.select("archive", "place", "length")
-    return wanted.repartitionByRange("archive", "place").sortWithinPartitions("archive", "place").mapInPandas(run, RECORD)
+    return map_frames(wanted.repartitionByRange("archive", "place").sortWithinPartitions("archive", "place"), run, RECORD)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
