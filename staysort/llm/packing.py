@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -45,21 +46,46 @@ class WordIds(dict):
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.tokenizer.encode_special_tokens = True  # a text can't forge control tokens
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def learn(self, words: set[bytes]) -> None:
         if len(self) > self.most:
             self.clear()
-        new = [w for w in words if w not in self]
-        parts = {}
-        for word in new:
+        parts, letters, others = {}, set(), set()
+        for word in words - self.keys():
             stem = word.rstrip(b".,;:!?")  # letters and the marks after them are always apart
-            parts[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word,)
-        missing = [p for p in {p for pair in parts.values() for p in pair} if p not in self]
-        for part, found in zip(missing, self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in missing], add_special_tokens=False)):
-            self[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        for word, pair in parts.items():
-            if len(pair) == 2:
-                self[word] = self[pair[0]] + self[pair[1]]
+            if stem.decode("utf-8", "replace").lower().isalpha():
+                parts[word] = stem, word[len(stem) :]
+                letters.add(stem)
+                others.add(word[len(stem) :])
+            else:
+                others.add(word)
+        self._learn_letters(list(letters - self.keys()))
+        others = list(others - self.keys())
+        for word, found in zip(others, self._encoded(others)):
+            self[word] = struct.pack(f"<{len(found)}I", *found)
+        for word, (stem, marks) in parts.items():
+            self[word] = self[stem] + self[marks]
+
+    def _encoded(self, texts: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
+
+    def _learn_letters(self, words: list[bytes], at_once: int = 2000) -> None:
+        """Words of letters alone have one closing token each, so many can be encoded as one text and parted again."""
+        for start in range(0, len(words), at_once):
+            some = words[start : start + at_once]
+            ids = np.array(self._encoded([b" ".join(some)])[0], "<u4")
+            raw, ends = ids.tobytes(), ((np.flatnonzero(self.closes[ids]) + 1) * ID).tolist()
+            for word, a, b in zip(some, [0, *ends], ends):
+                self[word] = raw[a:b]
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """One per Python worker, which serves many tasks."""
+    return WordIds(path)
 
 
 def tokenized(docs: DataFrame, path: str, end: int = END) -> DataFrame:
@@ -68,8 +94,8 @@ def tokenized(docs: DataFrame, path: str, end: int = END) -> DataFrame:
     last = struct.pack("<I", end)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordIds(path)
-        for rows in by_bytes(frames, "text"):
+        known = word_ids(path)
+        for rows in by_bytes(frames, "text", 2_000_000):
             texts = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in rows["text"]]
             known.learn(set().union(*texts))
             yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": [b"".join(map(known.__getitem__, t)) + last for t in texts]})
