@@ -65,10 +65,11 @@ def mixture_plan(
     budget: float = 1.5,
     max_epochs: int = 2,
     leans: Sequence[float] = (0.5, 0.0, -0.5),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Which documents a mix takes, how often, and when.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
+    ``docs`` has ``doc_id``, ``text`` and ``source``; of its other columns those in ``keep`` come first in the result.
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words, 0 for a
     null or empty text), ``source_size``, ``target``, ``positions`` (one training
     moment per copy taken, empty if the mix leaves the document out) and ``taken``
@@ -82,6 +83,7 @@ def mixture_plan(
     """
     sized = staged(
         docs.select(
+            *keep,
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -94,31 +96,32 @@ def mixture_plan(
     up_to_part = Window.partitionBy("source").orderBy("part")
     starts = parts.select("source", "part", (F.sum("part_size").over(up_to_part) - F.col("part_size")).alias("part_start"))
     starts = starts.alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select("p.*", "place", "source_size", "target")
-    inside = Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("inside", F.sum("size").over(inside) - F.col("size"))
     joined = (
         placed.alias("d")
         .join(starts.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.part") == F.col("s.part")))
-        .select("d.doc_id", "d.source", "size", "source_size", "target", "place", (F.col("part_start") + F.col("inside") + F.col("size") / 2).alias("middle"))
+        .select(*[f"d.{c}" for c in keep], "d.doc_id", "d.source", "size", "source_size", "target", "place", (F.col("part_start") + F.col("inside") + F.col("size") / 2).alias("middle"))
     )
     lean = F.array(*[F.lit(float(x)) for x in leans])[F.col("place") % len(leans)]
     copies = [F.col("middle") + epoch * F.col("source_size") for epoch in range(int(max_epochs))]
     positions = F.array(*[F.when(at < F.col("target"), moment(at / F.when(F.col("target") > 0, F.col("target")), lean)) for at in copies])
     return joined.select(
-        "doc_id", "source", "size", "source_size", "target", F.array_compact(positions).alias("positions")
+        *keep, "doc_id", "source", "size", "source_size", "target", F.array_compact(positions).alias("positions")
     ).withColumn("taken", F.col("size") * F.size("positions"))
 
 
-def mix_documents(docs: DataFrame, **settings) -> DataFrame:
+def mix_documents(docs: DataFrame, position: str | None = None, **settings) -> DataFrame:
     """The mix itself: whole documents with all their columns, one row per copy taken, in training order.
 
-    Rows that repeat a ``doc_id`` share one plan entry, so each of them is taken as
-    often as that entry says.
+    Each row has a plan of its own, whether its ``doc_id`` is missing, repeated or neither.
+    ``position`` names a further column for the training moment (0 to 1), for
+    tables whose order is lost once they are written.  An empty table stays empty.
     """
-    plan = mixture_plan(docs, **settings).groupBy("doc_id").agg(F.max("positions").alias("positions"))
-    taken = plan.select(F.col("doc_id").alias("mix_id"), F.explode("positions").alias("mix_position"))
-    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["mix_id"]))
-    return mixed.orderBy("mix_position", "mix_id").select(*[docs[c] for c in docs.columns])
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "mix-rows")
+    plan = mixture_plan(rows.select("row", *[F.col("doc")[c].alias(c) for c in ("doc_id", "text", "source")]), keep=["row"], **settings)
+    mixed = rows.join(plan.select("row", F.explode("positions").alias("moment")), "row").orderBy("moment", "row")
+    return mixed.select("doc.*", *([F.col("moment").alias(position)] if position else []))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

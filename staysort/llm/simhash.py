@@ -199,10 +199,10 @@ def keep_first_of_each(docs: DataFrame, **settings) -> DataFrame:
     Missing and repeated ids are no reason to drop a row; it goes only if its text has a near duplicate that stays.
     """
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
-    first = grouped_rows(docs, **settings).groupBy("component").agg(F.min(order).alias("f"))
-    first = first.select(F.col("component").alias("first_group"), F.col("f.doc_id").alias("first_id"), F.col("f.text_hash").alias("first_hash"))
-    same = docs["doc_id"].eqNullSafe(first["first_id"]) & (F.xxhash64(docs["text"]) == first["first_hash"])
-    return docs.join(first, same).dropDuplicates(["first_group"]).drop("first_group", "first_id", "first_hash")
+    first = grouped_rows(docs, **settings).groupBy("component").agg(F.min(order).alias("first")).alias("f")
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).alias("d")
+    same = F.col("d.doc.doc_id").eqNullSafe(F.col("f.first.doc_id")) & (F.xxhash64("d.doc.text") == F.col("f.first.text_hash"))
+    return rows.join(first, same).select("component", "doc").dropDuplicates(["component"]).select("doc.*")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The mix meets its targets and limits, repeats itself, and follows the weight schedules."""
 
+from collections import Counter
+
 import pytest
 
 from staysort.llm import mixing
@@ -72,3 +74,16 @@ def test_whole_table_in_training_order(spark, small_dir):
     assert len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
     places = [r["first_position"] for r in rows if r["first_position"] is not None]
     assert places == sorted(places) and all(r["taken"] == 0 for r in rows[len(places) :])
+
+
+def test_every_row_is_mixed_by_its_own_plan(spark):
+    """Missing and repeated ids, and columns named like those the operator uses."""
+    rows = [(None if i % 2 else i % 7, f"text {i} " + "word " * 8, "a", i, "x") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, moment string")
+    mixed = mixing.mix_documents(docs, position="at")
+    assert mixed.columns == [*docs.columns, "at"]
+    found = mixed.collect()
+    assert [r["at"] for r in found] == sorted(r["at"] for r in found) and 0 <= found[0]["at"] <= found[-1]["at"] <= 1
+    taken = Counter(r["row"] for r in found)
+    assert set(taken.values()) == {1, 2} and len(taken) == 200 and len(found) == 300
+    assert mixing.mix_documents(docs.where("row < 0")).count() == 0
