@@ -152,3 +152,48 @@ def test_category_totals_match_pandas(spark):
         assert got.loc[c, "features"] == want.loc[c, "count"]
         assert np.isclose(got.loc[c, "mean_splits"], want.loc[c, "mean"])
     assert list(got["total_splits"]) == sorted(got["total_splits"], reverse=True)
+
+
+def test_blocks_hold_whole_searches_and_stay_small():
+    rng = np.random.default_rng(3)
+    sizes = [*rng.integers(1, 9, size=60), 40, *rng.integers(1, 9, size=20)]
+    rows = pd.DataFrame({"srch_id": np.repeat(np.arange(len(sizes)), sizes)})
+    rows["row"] = np.arange(len(rows))
+    for step in (1, 3, 17, 1000):
+        batches = [rows.iloc[i : i + step] for i in range(0, len(rows), step)]
+        blocks = list(LM.whole_searches(iter(batches), 20))
+        assert pd.concat(blocks)["row"].tolist() == rows["row"].tolist()
+        assert sum(b["srch_id"].nunique() for b in blocks) == len(sizes)
+        assert all(len(b) >= 20 for b in blocks[:-1]) and all(len(b) < 28 or 60 in set(b["srch_id"]) for b in blocks)
+
+
+def test_the_model_does_not_depend_on_the_blocks(spark, tmp_path, monkeypatch):
+    train, val = _matrix(spark, 5, 80), _matrix(spark, 6, 40)
+    params = LM.RankerParams(n_estimators=3, learning_rate=0.3, num_leaves=8, min_child_samples=5)
+    fit = lambda name: LM.Trainer(spark, params, str(tmp_path / name)).fit(train, val, S.FEATURES)
+    one = fit("one")
+    monkeypatch.setattr(LM.packed_blocks, "__defaults__", (30,))
+    other = fit("other")
+    assert [t[["feature", "bin"]].values.tolist() for t in one.trees] == [t[["feature", "bin"]].values.tolist() for t in other.trees]
+    assert np.allclose([h[1:] for h in one.history], [h[1:] for h in other.history])
+
+
+def test_weights_count(spark, tmp_path):
+    """A search that weighs nothing has no say: its grades may be turned round."""
+    from pyspark.sql import functions as F
+
+    train, val = _matrix(spark, 7, 60), _matrix(spark, 8, 40)
+    params = LM.RankerParams(n_estimators=2, learning_rate=0.3, num_leaves=8, min_child_samples=5)
+    light = train.withColumn("ips_weight", F.when(F.col("srch_id") < 30, 0.0).otherwise(1.0))
+    turned = light.withColumn("grade", F.when(F.col("srch_id") < 30, 4 - F.col("grade")).otherwise(F.col("grade")))
+    fit = lambda rows, name: [t.round(9).values.tolist() for t in LM.Trainer(spark, params, str(tmp_path / name)).fit(rows, val, S.FEATURES).trees]
+    assert fit(light, "light") == fit(turned, "turned") != fit(train, "even")
+
+
+def test_training_stops_early_and_keeps_the_best_round(spark, tmp_path):
+    train, val = _matrix(spark, 9, 30), _matrix(spark, 10, 30)
+    params = LM.RankerParams(n_estimators=60, learning_rate=1.0, num_leaves=16, min_child_samples=2, early_stopping_rounds=4)
+    model = LM.Trainer(spark, params, str(tmp_path / "model")).fit(train, val, S.FEATURES)
+    assert len(model.trees) == model.best_round + 4 < 60
+    assert max(model.history, key=lambda h: h[1])[0] == model.best_round
+    assert len(model.kept_trees()) == model.best_round
