@@ -54,7 +54,8 @@ def with_value_ranks(df: DataFrame, keys: Sequence[str], value: str, prefix: str
     starts = sizes.select("_rp", F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_ro"), F.sum("_rc").over(Window.partitionBy()).alias(rows))
     inside = Window.partitionBy("_rp").orderBy(F.col(value).asc_nulls_first())
     ranked = placed.join(starts, "_rp").withColumn(below, F.col("_ro") + F.sum(ties).over(inside) - F.col(ties))
-    return _attach(df, ranked, [value], [below, ties, rows])
+    ranked = ranked.select(F.col(value).alias("_value"), below, ties, rows).alias("r")
+    return df.alias("d").join(ranked, F.col(f"d.{value}").eqNullSafe(F.col("r._value")), "left").select("d.*", below, ties, rows)
 
 
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "row_number") -> DataFrame:

@@ -9,8 +9,10 @@ The method is the same at every size.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +87,48 @@ def exact_percentile_columns(df: DataFrame, columns: Sequence[str], prob: float
     columns = list(columns)
     if not columns:
         return {}
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-    long = df.select(F.explode(pairs).alias("kv")).select("kv.column_name", "kv.value")
-    found = exact_percentiles(long, "value", [prob], groups=["column_name"])
+    found = percentiles_of_counts(column_value_counts(df, columns).where("_v is not null"), [prob], ["column_name"])
     return {c: found.get((c,), [None])[0] for c in columns}
+
+
+def column_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``_v`` (as a double, null included) and ``_n``: how often each value occurs in each of several columns.
+
+    Every batch is counted column by column where it lies, so a row is never copied
+    once per column, and only distinct values are shuffled.
+    """
+    columns = list(columns)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, values in zip(columns, batch.columns):
+                found = pc.value_counts(values)
+                names = pa.array([name] * len(found), pa.string())
+                yield pa.RecordBatch.from_arrays([names, found.field("values"), found.field("counts")], ["column_name", "_v", "_n"])
+
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    return doubles.mapInArrow(count, "column_name string, _v double, _n long").groupBy("column_name", "_v").agg(F.sum("_n").alias("_n"))
+
+
+def describe_counts(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Per ``column_name`` of ``column_value_counts``: ``rows``, ``cnt`` (not null), ``mean``, ``std`` (sample), ``min``, ``max`` and ``q``, the exact percentiles.
+
+    Everything comes from the counts.  A column without values has ``cnt`` 0 and nulls.
+    """
+    from staysort.sources.tables import staged
+
+    counts = staged(counts)
+    known = F.col("_v").isNotNull()
+    totals = counts.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(known, F.col("_n"))), F.lit(0)).alias("cnt"),
+        F.try_divide(F.sum(F.col("_v") * F.col("_n")), F.sum(F.when(known, F.col("_n")))).alias("mean"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    )
+    # Deviations from the mean itself, so that large values with little spread keep their digits.
+    square = (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean")) * F.col("_n")
+    spread = counts.join(totals, "column_name").groupBy("column_name").agg(F.sqrt(F.try_divide(F.sum(square), F.nullif(F.first("cnt") - 1, F.lit(0)))).alias("std"))
+    found = percentiles_of_counts(counts.where(known), probs, ["column_name"])
+    quantiles = counts.sparkSession.createDataFrame([(key[0], values) for key, values in found.items()], "column_name string, q array<double>")
+    return totals.join(spread, "column_name").join(quantiles, "column_name", "left")

@@ -32,6 +32,9 @@ def feature_frame(prepared: DataFrame, prop_hist: DataFrame, dest_hist: DataFram
     return full.select(*keep, *feats)
 
 
-def build_feature_matrix(prepared_with_split: DataFrame) -> DataFrame:
-    train = prepared_with_split.where(F.col("split") == "train")
-    return feature_frame(prepared_with_split, HI.property_history(train), HI.destination_history(train))
+def build_feature_matrix(prepared_with_split: DataFrame, histories: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The matrix of all splits.  ``histories`` are the hotel and destination history if they are stored already."""
+    if histories is None:
+        train = prepared_with_split.where(F.col("split") == "train")
+        histories = HI.property_history(train), HI.destination_history(train)
+    return feature_frame(prepared_with_split, *histories)

@@ -9,7 +9,7 @@ before any fill.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from staysort import schema as S
 from staysort.functions import expr as E
 from staysort.functions import groups as G
 from staysort.functions.quantiles import exact_percentile_columns
+from staysort.sources.tables import staged
 
 VISITOR_HISTORY = ["visitor_hist_starrating", "visitor_hist_adr_usd"]
 
@@ -29,18 +30,21 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def null_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
+def staged_with_gaps(df: DataFrame) -> tuple[DataFrame, set[str]]:
+    """``df`` staged, and its double columns that hold NULLs, which are observed while it is written."""
+    columns = double_columns(df)
     if not columns:
-        return {}
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    return {c: int(row[c]) for c in columns}
+        return staged(df), set()
+    gaps = Observation()
+    rows = staged(df.observe(gaps, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]))
+    return rows, {c for c, missing in gaps.get.items() if missing}
 
 
-def imputation_values(df: DataFrame, exact: bool = True) -> dict[str, float]:
+def imputation_values(df: DataFrame, gaps: set[str], exact: bool = True) -> dict[str, float]:
     """Fill value of every column that the rules fill, computed on ``df`` (distinct rows).
 
-    Fixed fills (0 and -1) are returned as they are; median columns only when
-    they hold NULLs.  ``exact=False`` uses Spark's approximate percentile.
+    Fixed fills (0 and -1) are returned as they are; median columns only when they are
+    among ``gaps``, the columns with NULLs.  ``exact=False`` uses Spark's approximate percentile.
     """
     fills: dict[str, float] = {}
     present = set(df.columns)
@@ -52,9 +56,7 @@ def imputation_values(df: DataFrame, exact: bool = True) -> dict[str, float]:
     for c in VISITOR_HISTORY:
         if c in present:
             fills[c] = -1.0
-    candidates = [c for c in double_columns(df) if c not in fills]
-    nulls = null_counts(df, candidates)
-    with_nulls = [c for c in candidates if nulls[c] > 0]
+    with_nulls = [c for c in double_columns(df) if c not in fills and c in gaps]
     if with_nulls:
         if exact:
             medians = exact_percentile_columns(df, with_nulls, 0.5)
@@ -97,9 +99,10 @@ def prepare(distinct: DataFrame, exact: bool = True) -> DataFrame:
     """Distinct rows -> filled rows with price_log and price_rank_in_query.
 
     ``distinct`` holds one row per (search, hotel), see ``sources.tables.distinct_rows``.
+    It is staged here, as the medians and the filled rows both read it.
     """
-    fills = imputation_values(distinct, exact=exact)
-    return add_price_columns(fill_missing(distinct, fills))
+    rows, gaps = staged_with_gaps(distinct)
+    return add_price_columns(fill_missing(rows, imputation_values(rows, gaps, exact=exact)))
 
 
 # Validation rules: name -> condition that a valid row satisfies.

@@ -161,3 +161,38 @@ def fit_by_segment(rows: DataFrame, segment: str, low: float = -1.0, high: float
     return curve.join(fits, segment).groupBy(segment, "alpha", "beta", "positions", "random_rows").agg(F.sum(left * left).alias("sse")).select(
         segment, "alpha", "beta", "sse", "positions", "random_rows"
     )
+
+
+def fit_from_repeated_hotels(rows: DataFrame, traffic: str = "random_bool", low: float = -1.0, high: float = 3.0) -> DataFrame:
+    """Position bias without random searches: per value of ``traffic``, the ``beta`` that best explains where each hotel was clicked.
+
+    A hotel's chance of a click at position p is its own constant times p^-beta, so the
+    constant cancels when its clicked positions are compared with all it was shown at.  The
+    likelihood has a single peak.  Each pass evaluates its slope at 33 points between
+    the bounds and goes on between the two where it turns.  Hotels without clicks or
+    with one position say nothing; without others ``beta`` is null.
+    """
+    from staysort.sources.tables import staged
+
+    place = F.greatest("position", F.lit(1)).cast("double")
+    shown = staged(rows.groupBy(traffic, "prop_id", place.alias("place")).agg(F.count(F.lit(1)).alias("shown"), F.sum("click_bool").alias("clicked")))
+    hotels = shown.groupBy(traffic, "prop_id").agg(F.sum("clicked").alias("clicks"), F.count(F.lit(1)).alias("places")).where("clicks > 0 and places > 1")
+    compared = staged(shown.join(hotels, [traffic, "prop_id"]))
+    facts = shown.groupBy(traffic).agg(F.sum("shown").alias("impressions"), F.sum("clicked").cast("long").alias("clicks"))
+    facts = facts.join(hotels.groupBy(traffic).agg(F.count(F.lit(1)).alias("compared_hotels")), traffic, "left")
+    bounds = staged(facts.select(traffic, F.lit(low).alias("low"), F.lit(high).alias("high")))
+    points = range(33)
+    at = lambda i: F.col("low") + (F.col("high") - F.col("low")) * (i / points[-1])
+    for _ in range(4):
+        seen = lambda i: F.col("shown") * F.pow("place", -at(i))
+        per_hotel = compared.join(bounds, traffic).groupBy(traffic, "low", "high", "prop_id", "clicks").agg(
+            F.sum(F.col("clicked") * F.ln("place")).alias("logged"),
+            *[(F.sum(seen(i) * F.ln("place")) / F.sum(seen(i))).alias(f"mean_{i}") for i in points],
+        )
+        slopes = per_hotel.groupBy(traffic, "low", "high").agg(*[F.sum(F.col("clicks") * F.col(f"mean_{i}") - F.col("logged")).alias(f"slope_{i}") for i in points])
+        rising = sum((F.when(F.col(f"slope_{i}") > 0, 1).otherwise(0) for i in points), F.lit(0))
+        step = (F.col("high") - F.col("low")) / points[-1]
+        ends = [F.col("low") + step * F.greatest(F.least(rising + by, F.lit(points[-1])), F.lit(0)) for by in (-1, 0)]
+        bounds = staged(slopes.select(traffic, ends[0].alias("low"), ends[1].alias("high")))
+    fitted = bounds.select(traffic, ((F.col("low") + F.col("high")) / 2).alias("beta"))
+    return facts.join(fitted, traffic, "left").select(traffic, "beta", "impressions", "clicks", F.coalesce("compared_hotels", F.lit(0)).alias("compared_hotels"))

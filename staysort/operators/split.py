@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staysort.functions import groups as G
 from staysort.functions.quantiles import values_at_ranks
 from staysort import config
 from staysort import schema as S
@@ -122,3 +123,15 @@ def subsample_filter(df: DataFrame, fraction: float, salt: str = "sample:42") ->
 def subsample(df: DataFrame, fraction: float, salt: str = "sample:42") -> DataFrame:
     """Every row (copies included) of a fixed share of whole searches."""
     return df.where(subsample_filter(df, fraction, salt))
+
+
+def with_time_split(rows: DataFrame, train: float = config.TRAIN_RATIO, val: float = config.VAL_RATIO) -> DataFrame:
+    """Adds ``split`` by time: the earliest searches are ``train``, those after them ``val``, the latest ``test``.
+
+    A search counts by its earliest row, ties by its id.  Shares are exact to whole percents, rounded down.
+    """
+    searches = rows.groupBy(S.SEARCH_KEY).agg(F.min("date_time").alias("at"))
+    placed = G.with_row_number(searches, [], [F.col("at").asc(), F.col(S.SEARCH_KEY).asc()], "place")
+    ends = placed.agg(*[F.floor(F.count(F.lit(1)) * F.lit(round(100 * share)) / 100).alias(name) for name, share in (("train_end", train), ("val_size", val))])
+    split = F.when(F.col("place") <= F.col("train_end"), "train").when(F.col("place") <= F.col("train_end") + F.col("val_size"), "val").otherwise("test")
+    return rows.join(placed.crossJoin(F.broadcast(ends)).select(S.SEARCH_KEY, split.alias("split")), S.SEARCH_KEY)

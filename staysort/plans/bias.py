@@ -201,3 +201,8 @@ def property_support_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(low, F.col("raw"))).alias("raw_mean"),
         F.avg(F.when(low, F.col("smoothed"))).alias("smoothed_mean"),
     )
+
+
+def position_bias_from_ranked_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position bias estimated by comparing each hotel with itself, for ranked and for random traffic."""
+    return PP.fit_from_repeated_hotels(TB.distinct_impressions(spark, data_dir).select("random_bool", S.ITEM_KEY, "position", "click_bool"))

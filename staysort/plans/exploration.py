@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from staysort import schema as S
 from staysort.functions import expr as E
 from staysort.functions import groups as G
-from staysort.functions.quantiles import exact_percentiles
+from staysort.functions.moments import correlations
+from staysort.functions.quantiles import column_value_counts, describe_counts, exact_percentiles
 from staysort.sources import tables as TB
 
 EXCLUDED_FROM_NUMERIC = {"srch_id", "prop_id", "srch_destination_id"}
@@ -227,33 +228,19 @@ def competitor_rate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = TB.staged(TB.distinct_impressions(spark, data_dir))
-    cols = _numeric_columns(rows)
-    long = _unpivot(rows, cols)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("cnt"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    q = exact_percentiles(long, "value", [0.25, 0.5, 0.75], groups=["column_name"])
-    qdf = spark.createDataFrame(
-        [(c, *(q.get((c,), [None, None, None]))) for c in cols], "column_name string, q25 double, q50 double, q75 double"
-    )
-    return stats.join(F.broadcast(qdf), "column_name", "left").select(
-        "column_name", "cnt", "mean", "std", "min", "q25", "q50", "q75", "max"
-    )
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column, all from one count per value."""
+    rows = TB.distinct_impressions(spark, data_dir)
+    found = describe_counts(column_value_counts(rows, _numeric_columns(rows)), [0.25, 0.5, 0.75])
+    quartiles = [F.get("q", F.lit(i)).alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+    return found.select("column_name", "cnt", "mean", "std", "min", *quartiles, "max")
 
 
 def feature_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every numeric column with clicks and bookings, strongest first."""
     rows = TB.distinct_impressions(spark, data_dir)
     cols = _numeric_columns(rows, EXCLUDED_FROM_NUMERIC | {"click_bool", "booking_bool"})
-    long = _unpivot(rows, cols, keep=["click_bool", "booking_bool"])
-    # One group per column: a handful of moment sums each, combined map-side.
-    corr = long.groupBy("column_name").agg(
-        E.pearson("value", "click_bool").alias("corr_click"),
-        E.pearson("value", "booking_bool").alias("corr_booking"),
+    corr = correlations(rows, cols, ["click_bool", "booking_bool"]).select(
+        "column_name", F.col("corr")["click_bool"].alias("corr_click"), F.col("corr")["booking_bool"].alias("corr_booking")
     )
     # One row per column: the ranking window is tiny.
     w = Window.orderBy(F.abs("corr_click").desc_nulls_last(), F.col("column_name").asc())

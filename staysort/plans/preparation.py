@@ -16,7 +16,7 @@ from staysort.sources import tables as TB
 
 def prepared_impressions(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """Distinct labelled rows, filled, with price_log and price_rank_in_query (not written)."""
-    return PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir)), exact=exact)
+    return PR.prepare(TB.distinct_impressions(spark, data_dir), exact=exact)
 
 
 def prepare_impressions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def prepare_impressions(spark: SparkSession, data_dir: str, output: str | None =
 def prepare_unlabelled_impressions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Prepare the searches still to be ranked (medians from this table itself) and write them."""
     out = output or scratch_path(spark, "prepared_unlabelled")
-    prepared = PR.prepare(TB.staged(TB.distinct_unlabelled(spark, data_dir)))
+    prepared = PR.prepare(TB.distinct_unlabelled(spark, data_dir))
     return sinks.written(spark, prepared, out)
 
 
@@ -110,3 +110,21 @@ def unbiased_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = SP.with_hash_split(per_search).groupBy("split").agg(F.count_if(F.col("random") == 1).alias("n"))
     splits = spark.createDataFrame([("train",), ("val",), ("test",)], "split string")
     return splits.join(counts, "split", "left").select("split", F.coalesce("n", F.lit(0)).cast("long").alias("unbiased_searches"))
+
+
+def nightly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every displayed price per night; a site's prices cover the whole stay if they grow with its length.
+
+    Past prices are per night, so the price relative to them rises about in
+    proportion to the length of stay where it is the price of the stay.
+    """
+    columns = [S.SEARCH_KEY, S.ITEM_KEY, "site_id", "price_usd", "prop_log_historical_price", "srch_length_of_stay"]
+    rows = TB.staged(TB.distinct_impressions(spark, data_dir).select(*columns))
+    priced = rows.where("price_usd > 0 and prop_log_historical_price > 0 and srch_length_of_stay > 0")
+    nights, price = F.ln("srch_length_of_stay"), F.ln("price_usd") - F.col("prop_log_historical_price")
+    several = F.min("srch_length_of_stay") < F.max("srch_length_of_stay")
+    slope = F.when(several, F.try_divide(F.covar_pop(nights, price), F.var_pop(nights)))
+    sites = priced.groupBy("site_id").agg(slope.alias("slope"))
+    basis = F.when(F.col("slope") > 0.5, "stay").otherwise("night")
+    nightly = F.when(basis == "stay", F.col("price_usd") / F.greatest("srch_length_of_stay", F.lit(1))).otherwise(F.col("price_usd"))
+    return rows.join(sites, "site_id", "left").select(S.SEARCH_KEY, S.ITEM_KEY, "site_id", basis.alias("price_basis"), nightly.alias("nightly_price"))

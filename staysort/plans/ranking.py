@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
 
 import numpy as np
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from staysort import schema as S
 from staysort.functions import groups as G
 from staysort.functions.quantiles import exact_percentiles
+from staysort.operators import deployment as DP
 from staysort.operators import history as HI
 from staysort.operators import labels as LB
 from staysort.operators import lambdamart as LM
@@ -21,7 +23,7 @@ from staysort.operators import matrix as MX
 from staysort.operators import prepare as PR
 from staysort.operators import propensity as PP
 from staysort.operators.metrics import per_search_metrics
-from staysort.operators.split import subsample_filter, with_hash_split
+from staysort.operators.split import subsample_filter, with_hash_split, with_time_split
 from staysort.session import path_exists, scratch_path, ship_package, table_path
 from staysort.sources import sinks
 from staysort.sources import tables as TB
@@ -32,6 +34,13 @@ def relevance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return LB.add_labels(rows).select(S.SEARCH_KEY, S.ITEM_KEY, "label_score", "grade")
 
 
+def label_scores_without_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label score of every impression with prices ranked over the whole log, for logs that can't be grouped into searches."""
+    rows = TB.staged(TB.distinct_impressions(spark, data_dir).select(S.SEARCH_KEY, S.ITEM_KEY, "price_usd", "click_bool", "booking_bool"))
+    ranked = LB.with_price_percentile(rows, search=None, name="price_pct")
+    return ranked.select(S.SEARCH_KEY, S.ITEM_KEY, "price_pct", LB.composite_score(F.col("price_pct")).alias("label_score"))
+
+
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = TB.distinct_impressions(spark, data_dir).select(S.SEARCH_KEY, S.ITEM_KEY, "price_usd", "click_bool", "booking_bool")
     return LB.grade_distribution(LB.add_labels(rows))
@@ -131,22 +140,26 @@ def input_state(spark: SparkSession, data_dir: str) -> str:
     return str(tuple(files.distinct().agg(F.count("*"), F.sum(state)).first()))
 
 
-def run_key(spark: SparkSession, data_dir: str, params: LM.RankerParams, sample: float | None) -> str:
-    raw = json.dumps({"data": _abs(data_dir), "files": input_state(spark, data_dir), "params": params.key(), "sample": sample}, sort_keys=True)
+def run_key(spark: SparkSession, data_dir: str, **settings) -> str:
+    """Names what is built from the present input with these settings."""
+    raw = json.dumps({"data": _abs(data_dir), "files": input_state(spark, data_dir), **settings}, sort_keys=True)
     return hashlib.md5(raw.encode()).hexdigest()[:16]
 
 
 def labelled_matrix(spark: SparkSession, data_dir: str, sample: float | None = None) -> DataFrame:
     """Prepared, split and labelled rows with the 40 features (history from train only)."""
-    prepared = PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir)))
+    prepared = PR.prepare(TB.distinct_impressions(spark, data_dir))
     if sample is not None:
         prepared = prepared.where(subsample_filter(prepared, sample))
     labelled = LB.add_labels(with_hash_split(prepared))
     return MX.build_feature_matrix(labelled)
 
 
-def training_inputs(spark: SparkSession, data_dir: str, sample: float | None = None, output: str | None = None):
-    """Writes the labelled matrix once and returns (train with ips_weight, val, test)."""
+def training_inputs(spark: SparkSession, data_dir: str, sample: float | None = None, output: str | None = None, matrix_of: Callable[[], DataFrame] | None = None):
+    """Writes the labelled matrix once and returns (train with ips_weight, val, test).
+
+    ``matrix_of`` builds the matrix if it isn't the one of the whole log's usual split.
+    """
     out = output or scratch_path(spark, "ranking_matrix")
     weighted_path = out + "-train-weighted"
     if path_exists(spark, f"{weighted_path}/_SUCCESS"):
@@ -154,7 +167,7 @@ def training_inputs(spark: SparkSession, data_dir: str, sample: float | None = N
         matrix = spark.read.parquet(out)
         weighted = spark.read.parquet(weighted_path)
     else:
-        matrix = sinks.written(spark, labelled_matrix(spark, data_dir, sample), out)
+        matrix = sinks.written(spark, matrix_of() if matrix_of else labelled_matrix(spark, data_dir, sample), out)
         train = matrix.where(F.col("split") == "train")
         weighted = PP.add_ips_weights(train, PP.fit_propensity(train)).drop("propensity", "raw_weight", "cap")
         weighted = sinks.written(spark, weighted, weighted_path)
@@ -181,15 +194,24 @@ def training_table(spark: SparkSession, data_dir: str, output: str | None = None
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: LM.RankerParams | None = None, sample: float | None = None, weighted: bool = True):
+def trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    params: LM.RankerParams | None = None,
+    sample: float | None = None,
+    weighted: bool = True,
+    split: str = "hash",
+    matrix_of: Callable[[], DataFrame] | None = None,
+):
     """Train (or resume, or load a finished) ranker for this input; returns (model, test rows, model folder).
 
     ``weighted=False`` counts every training row alike instead of by its inverse propensity.
+    ``split`` names the way ``matrix_of`` divides the searches.
     """
     params = params or LM.RankerParams()
-    key = run_key(spark, data_dir, params, sample)
-    model_dir = table_path(spark, f"ranker-{key}" if weighted else f"ranker-unweighted-{key}")
-    train, val, test = training_inputs(spark, data_dir, sample, output=table_path(spark, f"matrix-{key}"))
+    model_dir = table_path(spark, f"ranker-{run_key(spark, data_dir, params=params.key(), sample=sample, weighted=weighted, split=split)}")
+    rows = table_path(spark, f"matrix-{run_key(spark, data_dir, sample=sample, split=split)}")
+    train, val, test = training_inputs(spark, data_dir, sample, output=rows, matrix_of=matrix_of)
     if not weighted:
         train = train.withColumn("ips_weight", F.lit(1.0))
     model = LM.Trainer(spark, params, model_dir).fit(train, val, S.FEATURES)
@@ -257,12 +279,12 @@ def importance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_totals(feature_importance(spark, data_dir))
 
 
-def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = None, params: LM.RankerParams | None = None) -> DataFrame:
     """Rank the hotels of each unlabelled search with the trained ranker and write the lists."""
-    model, _, _ = trained_model(spark, data_dir)
-    labelled = with_hash_split(PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir))))
+    model, _, _ = trained_model(spark, data_dir, params)
+    labelled = with_hash_split(PR.prepare(TB.distinct_impressions(spark, data_dir)))
     train = labelled.where(F.col("split") == "train")
-    unl = PR.prepare(TB.staged(TB.distinct_unlabelled(spark, data_dir)))
+    unl = PR.prepare(TB.distinct_unlabelled(spark, data_dir))
     feats = MX.feature_frame(unl, HI.property_history(train), HI.destination_history(train), split_col=None)
     scored = LM.predict(feats, model, [S.SEARCH_KEY, S.ITEM_KEY])
     # Place in the list from a range-partitioned sort, so a very long search is split over tasks.
@@ -271,18 +293,21 @@ def score_unlabelled(spark: SparkSession, data_dir: str, output: str | None = No
     return sinks.written(spark, ranked, output or scratch_path(spark, "ranked_unlabelled"))
 
 
-def ranking_end_to_end(spark: SparkSession, data_dir: str, sample: float | None = None) -> DataFrame:
-    """Prepare, split, build features, fit propensity, label, train; NDCG@5/10 and MRR of model and displayed order on test."""
-    prepared = PR.prepare(TB.staged(TB.distinct_impressions(spark, data_dir)))
+def ranking_end_to_end(spark: SparkSession, data_dir: str, sample: float | None = None, params: LM.RankerParams | None = None) -> DataFrame:
+    """Prepare, split, build features, fit propensity, label, train; NDCG@5/10 and MRR of model and displayed order on test.
+
+    Every step is written, and the next one reads what it wrote.
+    """
+    prepared = PR.prepare(TB.distinct_impressions(spark, data_dir))
     if sample is not None:
         prepared = prepared.where(subsample_filter(prepared, sample))
-    split = with_hash_split(prepared)
-    sinks.write_table(prepared, scratch_path(spark, "run-prepared"))
+    split = with_hash_split(sinks.written(spark, prepared, scratch_path(spark, "run-prepared")))
     sinks.write_table(split.select(S.SEARCH_KEY, "split").distinct(), scratch_path(spark, "run-splits"))
     train = split.where(F.col("split") == "train")
-    sinks.write_table(HI.property_history(train), scratch_path(spark, "run-property-history"))
-    sinks.write_table(HI.destination_history(train), scratch_path(spark, "run-destination-history"))
-    model, test, _ = trained_model(spark, data_dir, sample=sample)
+    hotels = sinks.written(spark, HI.property_history(train), scratch_path(spark, "run-property-history"))
+    destinations = sinks.written(spark, HI.destination_history(train), scratch_path(spark, "run-destination-history"))
+    matrix_of = lambda: MX.build_feature_matrix(LB.add_labels(split), (hotels, destinations))
+    model, test, _ = trained_model(spark, data_dir, params, sample=sample, matrix_of=matrix_of)
     # Predicted once and checkpointed: the metrics aggregate these rows several times.
     scored = TB.staged(
         LM.predict(test, model, [S.SEARCH_KEY, S.ITEM_KEY, "position", "grade"]).withColumn(
@@ -299,3 +324,48 @@ def ranking_end_to_end(spark: SparkSession, data_dir: str, sample: float | None
         F.explode(F.array(*[F.struct(F.lit(c.split("|")[0]).alias("scorer"), F.lit(c.split("|")[1]).alias("metric"), F.col(f"`{c}`").alias("value")) for c in cols])).alias("r")
     ).select("r.*")
     return sinks.written(spark, result, scratch_path(spark, "run-metrics"))
+
+
+#: Ranker settings that ``tune_ranker`` compares unless it is given others.
+SETTINGS = {
+    "current": LM.RankerParams(),
+    "earlier": LM.RankerParams(n_estimators=500, num_leaves=63, learning_rate=0.05, min_child_samples=50, early_stopping_rounds=50),
+}
+
+
+def mean_ndcg_5(rows: DataFrame, model: LM.Model) -> float:
+    """Mean NDCG@5 of a model over the searches with at least two rows; 0 without any."""
+    per = per_search_metrics(TB.staged(LM.predict(rows, model, [S.SEARCH_KEY, S.ITEM_KEY, "position", "grade"])), score={"model": "score"})
+    return per.agg(F.coalesce(F.avg("model_ndcg_5"), F.lit(0.0))).first()[0]
+
+
+def tune_ranker(spark: SparkSession, data_dir: str, settings: dict[str, LM.RankerParams] | None = None) -> DataFrame:
+    """Train the ranker once per named setting, keep the best by validation NDCG@5, and test that one alone.
+
+    The chosen model stays in the shared work folder under ``tuned-ranker-<input>``.
+    """
+    found = {}
+    for name, params in sorted((settings or SETTINGS).items()):
+        model, test, _ = trained_model(spark, data_dir, params)
+        found[name] = model, max((h[1] for h in model.history), default=0.0)
+    chosen = min(found, key=lambda name: (-found[name][1], name))
+    LM.Trainer(spark, (settings or SETTINGS)[chosen], table_path(spark, f"tuned-ranker-{run_key(spark, data_dir)}")).save(found[chosen][0])
+    tested = mean_ndcg_5(test, found[chosen][0])
+    rows = [(name, model.best_round, best, name == chosen, tested if name == chosen else None) for name, (model, best) in found.items()]
+    return spark.createDataFrame(rows, "setting string, best_round int, val_ndcg_5 double, chosen boolean, test_ndcg_5 double")
+
+
+def backtest_ranker(spark: SparkSession, data_dir: str, params: LM.RankerParams | None = None) -> DataFrame:
+    """Train on the earlier searches and follow the ranker through the later weeks, on randomly ordered searches.
+
+    Clicks to expect under the model's order are corrected for position bias.
+    """
+    log = TB.staged(TB.distinct_impressions(spark, data_dir))
+    matrix_of = lambda: MX.build_feature_matrix(LB.add_labels(PR.prepare(with_time_split(log))))
+    model, test, _ = trained_model(spark, data_dir, params, split="time", matrix_of=matrix_of)
+    random = log.groupBy(S.SEARCH_KEY).agg(F.min("random_bool").alias("random"), F.to_date(F.date_trunc("week", F.min("date_time"))).alias("week")).where("random = 1")
+    scored = LM.predict(test, model, [S.SEARCH_KEY, S.ITEM_KEY, "position", "click_bool"]).join(random.select(S.SEARCH_KEY, "week"), S.SEARCH_KEY)
+    moved = DP.reordered(scored, [S.SEARCH_KEY], DP.random_beta(log))
+    return moved.groupBy("week").agg(
+        F.count_distinct(S.SEARCH_KEY).alias("searches"), F.sum("click_bool").cast("long").alias("clicks"), F.sum(F.col("click_bool") * F.col("factor")).alias("expected_clicks")
+    )

@@ -49,7 +49,7 @@ def test_input_changes_start_a_new_ranker_run(spark, tmp_path):
     from staysort.plans.ranking import run_key
 
     _deliver(spark, tmp_path, [(1, 7, 1, 0, 1)])
-    first = run_key(spark, str(tmp_path), RankerParams(), None)
-    assert run_key(spark, str(tmp_path), RankerParams(), None) == first
+    first = run_key(spark, str(tmp_path), params=RankerParams().key())
+    assert run_key(spark, str(tmp_path), params=RankerParams().key()) == first
     _deliver(spark, tmp_path, [(2, 7, 1, 0, 1)])
-    assert run_key(spark, str(tmp_path), RankerParams(), None) != first
+    assert run_key(spark, str(tmp_path), params=RankerParams().key()) != first
