@@ -23,7 +23,7 @@ from staysort.session import ship_package
 
 BUCKETS = 1 << 14
 #: Training takes at most so many labelled documents; their n-gram bags are what the driver holds.
-SAMPLE_DOCS = 6_000
+SAMPLE_DOCS = 5_000
 THRESHOLD = 0.3
 #: Bytes of a word whose subwords are in memory at once.
 PIECE = 1 << 16
