@@ -21,9 +21,9 @@ def frame(spark, rows, schema):
 
 
 def test_price_rank_ties_share_lowest(spark):
-    df = frame(spark, [(1, 1, 100.0), (1, 2, 100.0), (1, 3, 200.0), (2, 4, 50.0), (2, 5, 150.0)], "srch_id long, prop_id long, price_usd double")
+    df = frame(spark, [(7, 1, 33.5), (7, 2, 12.25), (7, 3, 33.5), (7, 4, 91.0), (7, 5, 12.25), (8, 6, 40.0)], "srch_id long, prop_id long, price_usd double")
     out = {r.prop_id: r.price_rank_in_query for r in PR.add_price_columns(df).collect()}
-    assert out == {1: 1, 2: 1, 3: 3, 4: 1, 5: 2}
+    assert out == {1: 3, 2: 1, 3: 3, 4: 5, 5: 1, 6: 1}
 
 
 def test_price_log_of_zero_and_negative(spark):
