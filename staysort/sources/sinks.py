@@ -56,8 +56,13 @@ def merge_by_key(
         else:
             both = old.withColumn("_src", F.lit(0)).unionByName(updates.withColumn("_src", F.lit(1)))
             merged = latest_per_key(both, key, [F.col(order_col), F.col("_src")]).select(*cols)
+    return replace_table(spark, target, merged)
+
+
+def replace_table(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
+    """Write a new version of the table at ``target``, which may be read from the old one, and make it current."""
     version = scratch_path(spark, target.rstrip("/").rsplit("/", 1)[-1] + "-v")
-    write_table(merged, version)
+    write_table(rows, version)
     _set_current(spark, target, version)
     return spark.read.parquet(version)
 

@@ -7,12 +7,12 @@ stopped job restarts from its checkpoint; a micro-batch that is replayed after
 a failure changes nothing, because every write is keyed:
 
 * rows are de-duplicated within the batch and against the rows already
-  accepted (an anti-join on the key against the accepted-keys table), so a
-  re-delivered row adds nothing however late it comes;
-* aggregates (per hotel, per day, per position) are kept as sums and
-  upserted: new totals = stored totals + the batch's new rows.  The accepted
-  rows and the totals are written in the same batch, keyed by batch id, so a
-  replay finds its own output and skips.
+  accepted (an anti-join on the key against the accepted rows of the same
+  days), so a re-delivered row adds nothing however late it comes;
+* aggregates (per hotel, per day, per position) are kept as sums.  A batch
+  writes only what it adds to the groups it touches, in a folder of its own, so
+  that its work doesn't grow with the stored totals and a replay overwrites its
+  own output.  Every ``FOLD`` batches these changes are folded into the totals.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from staysort.session import path_exists, table_path
 from staysort.sources import sinks
 
 ACCEPTED = "accepted"
+#: Batches whose changes are kept apart before they are folded into the totals.
+FOLD = 24
 
 
 def _key(*parts: str) -> str:
@@ -54,7 +56,7 @@ class KeyedBatches:
 
     def __init__(self, spark: SparkSession, name: str, key: list[str], schema: T.StructType):
         self.spark = spark
-        self.schema = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
+        self.schema = T.StructType([*schema.fields, T.StructField("_day", T.DateType()), T.StructField("_batch", T.LongType())])
         self.base = table_path(spark, name)
         self.key = key
 
@@ -73,21 +75,60 @@ class KeyedBatches:
         return self.spark.read.schema(self.schema).parquet(self.accepted_path)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Batch rows whose key was not accepted before, one per key, tagged with the batch id."""
-        fresh = batch.dropDuplicates(self.key)
+        """Batch rows whose key was not accepted before, one per key, tagged with their day and the batch id.
+
+        Copies of a row carry the same time, so only the accepted rows of the batch's days are read.
+        """
+        fresh = batch.dropDuplicates(self.key).withColumn("_day", F.coalesce(F.to_date("date_time"), F.lit("1970-01-01").cast("date")))
         acc = self.accepted()
         if acc is not None:
-            fresh = fresh.join(acc.where(F.col("_batch") != batch_id).select(*self.key), self.key, "left_anti")
+            days = [r["_day"] for r in batch.select(F.coalesce(F.to_date("date_time"), F.lit("1970-01-01").cast("date")).alias("_day")).distinct().collect()]
+            known = acc.where(F.col("_day").isin(days) & (F.col("_batch") != batch_id))
+            fresh = fresh.join(known.select(*self.key), self.key, "left_anti")
         return fresh.withColumn("_batch", F.lit(batch_id).cast("long"))
 
     def append(self, rows: DataFrame) -> None:
-        # Partitioned by batch id: a replayed batch overwrites only its own folder.
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(self.accepted_path)
-        )
+        # Rebalanced, so that a day is a few files of even size instead of one from every task.
+        _write_batch(rows.hint("rebalance", "_day"), self.accepted_path, "_day", "_batch")
+
+
+class Totals:
+    """Sums per group: folded totals, and the changes of each batch since."""
+
+    def __init__(self, spark: SparkSession, base: str, group: T.StructField, names: list[str]):
+        self.spark, self.group, self.names = spark, group.name, names
+        self.folded_path, self.changes_path = f"{base}/totals", f"{base}/changes"
+        self.schema = T.StructType([group, *[T.StructField(n, T.LongType()) for n in names], T.StructField("_batch", T.LongType())])
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Store what a batch adds; ``changes`` has one row for each group that the batch touches."""
+        if batch_id and batch_id % FOLD == 0:
+            sinks.replace_table(self.spark, self.folded_path, self.read(before=batch_id).withColumn("_batch", F.lit(batch_id - 1).cast("long")))
+        _write_batch(changes.withColumn("_batch", F.lit(batch_id).cast("long")), self.changes_path, "_batch")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The sums of all batches, or of those before one."""
+        rows = self.spark.createDataFrame([], self.schema)
+        if path_exists(self.spark, self.changes_path):
+            rows = self.spark.read.schema(self.schema).parquet(self.changes_path)
+        if before is not None:
+            rows = rows.where(F.col("_batch") < before)
+        try:
+            folded = sinks.read_merged(self.spark, self.folded_path)
+        except FileNotFoundError:
+            pass
+        else:
+            last = folded.agg(F.max("_batch")).first()[0]
+            if last is not None and (before is None or last < before - 1):
+                rows = rows.where(F.col("_batch") > last).unionByName(folded)
+            elif last is not None:
+                rows = folded  # a replayed batch finds everything before it folded already
+        return rows.groupBy(self.group).agg(*[F.sum(n).alias(n) for n in self.names])
+
+
+def _write_batch(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write one batch's rows; partitioned by batch id, so that a replay overwrites only its own folders."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def _run(query_df: DataFrame, handler, checkpoint: str) -> None:
@@ -119,41 +160,21 @@ def stream_ingest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.select(*cols)
 
 
-def _totals_job(spark: SparkSession, data_dir: str, name: str, group: list[str], aggs: dict, prepare=None) -> DataFrame:
-    """Upserted totals: per batch, new distinct rows -> per-group sums added to the stored totals.
-
-    The totals remember the last batch they include, and the accepted rows are
-    written per batch id, so replaying a batch neither adds it twice nor loses it.
-    """
-    state = KeyedBatches(spark, f"{name}-{_key(data_dir)}", list(S.ROW_KEY), _impression_schema(spark, data_dir))
-    totals_path = f"{state.base}/totals"
-    names = list(aggs)
+def _totals_job(spark: SparkSession, data_dir: str, name: str, group: str, aggs: dict, prepare=None) -> DataFrame:
+    """Totals per ``group`` over all distinct rows, kept current batch by batch."""
+    schema = _impression_schema(spark, data_dir)
+    state = KeyedBatches(spark, f"{name}-{_key(data_dir)}", list(S.ROW_KEY), schema)
+    totals = Totals(spark, state.base, schema[group] if group in schema.names else T.StructField(group, T.DateType()), list(aggs))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = state.new_rows(batch, batch_id)
         if prepare is not None:
             fresh = prepare(fresh, state, batch_id)
-        try:
-            old = sinks.read_merged(spark, totals_path)
-        except FileNotFoundError:
-            old = None
-        last = old.agg(F.max("_last_batch")).first()[0] if old is not None else None
-        if last is None or last < batch_id:
-            delta = fresh.groupBy(*group).agg(*[expr.alias(n) for n, expr in aggs.items()])
-            if old is None:
-                merged = delta
-            else:
-                merged = old.join(delta, group, "full_outer").select(
-                    *group, *[(F.coalesce(old[n], F.lit(0)) + F.coalesce(delta[n], F.lit(0))).alias(n) for n in names]
-                )
-            sinks.merge_by_key(spark, totals_path, merged.withColumn("_last_batch", F.lit(batch_id).cast("long")), group)
-        state.append(fresh.select(*S.ROW_KEY, "_batch"))
+        totals.add(fresh.groupBy(group).agg(*[expr.alias(n) for n, expr in aggs.items()]), batch_id)
+        state.append(fresh.select(*S.ROW_KEY, "_day", "_batch"))
 
     _run(_impression_stream(spark, data_dir), handle, state.checkpoint)
-    try:
-        return sinks.read_merged(spark, totals_path)
-    except FileNotFoundError:
-        return spark.createDataFrame([], ", ".join([f"{g} string" for g in group] + [f"{n} long" for n in names]))
+    return totals.read()
 
 
 def stream_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +183,7 @@ def stream_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         "stream-property-history",
-        [S.ITEM_KEY],
+        S.ITEM_KEY,
         {
             "n": F.count(F.lit(1)).cast("long"),
             "clicks": F.sum("click_bool").cast("long"),
@@ -200,7 +221,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         "stream-daily-metrics",
-        ["day"],
+        "day",
         {
             "searches": F.sum(F.coalesce(F.col("_new_search"), F.lit(0))).cast("long"),
             "random_searches": F.sum(F.coalesce(F.col("_new_search"), F.lit(0)) * F.col("random_bool")).cast("long"),
@@ -230,7 +251,7 @@ def stream_propensity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         "stream-propensity",
-        ["position"],
+        "position",
         {"impressions": F.count(F.lit(1)).cast("long"), "clicks": F.sum("click_bool").cast("long")},
         prepare=lambda fresh, st, b: fresh.where(F.col("random_bool") == 1),
     )
