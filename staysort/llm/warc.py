@@ -26,9 +26,25 @@ INDEX = "page_id long, archive string, place long, length long, url string, payl
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 #: Records closer than this are fetched together; one read takes at most this much.
 GAP, READ = 1 << 16, 1 << 23
+#: Compressed bytes that one reading task takes.
+TASK = 1 << 26
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme and host that Spark itself resolves it to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+
+
+def store(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a URI; Hadoop's names for S3 are one store here."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in base32, as WARC digest fields carry it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -84,11 +100,13 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
     smallest ``page_id`` is stored and the others revisit it.  Rows that repeat that
     ``page_id`` are stored again; null ids never come first unless all are null, in
     which case all are stored.  A null page has an empty payload.  ``folder`` must be
-    one that all executors reach.  A repeated task writes a new file, and the index
+    one that all executors reach; without a scheme it lies in Spark's default file system.  A repeated task writes a new file, and the index
     names only files of tasks that finished.
     """
     ship_package(pages.sparkSession)
-    fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
+    folder = qualified(pages.sparkSession, folder)
+    files, base = store(folder)
+    files.create_dir(base, recursive=True)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "utf-8").alias("payload"))
     rows = rows.withColumn("sha", F.sha1("payload"))
@@ -99,13 +117,13 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
     rows = rows.join(staged(shared, "shared-payloads"), F.col("sha") == F.col("shared_sha"), "left")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, base = fs.FileSystem.from_uri(folder)
+        files, base = store(folder)
         name = f"{uuid.uuid4().hex}.warc.gz"
         out, place = None, 0
         for part in by_bytes(frames, "payload"):
             index = []
             if out is None:
-                out = store.open_output_stream(f"{base}/{name}", compression=None)
+                out = files.open_output_stream(f"{base}/{name}", compression=None)
             for key, url, payload, sha, first in zip(*(part[c] for c in ("page_id", "url", "payload", "sha", "first"))):
                 key = None if pd.isna(key) else int(key)
                 first = None if pd.isna(first) or first == key else int(first)
@@ -124,8 +142,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """The records that the given index rows name, with their payload (null for a revisit).
 
-    Rows are sorted by archive and place over all tasks.  Each task joins records
-    that lie close together into one read of bounded size.
+    Rows are sorted by archive and place over all tasks, whose number follows from the
+    bytes to read.  Each task joins records that lie close together into one read of bounded size.
     """
     ship_package(index.sparkSession)
 
@@ -140,19 +158,20 @@ def read_records(index: DataFrame) -> DataFrame:
                 else:
                     reads.append([archive, place, place + length, [(place, length)]])
             for archive, start, end, records in reads:
-                store, path = fs.FileSystem.from_uri(archive)
-                with store.open_input_file(path) as source:
+                files, path = store(archive)
+                with files.open_input_file(path) as source:
                     source.seek(start)
                     raw = source.read(end - start)
                 found = [parsed(raw[p - start : p - start + n]) for p, n in records]
                 yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
     wanted = index.select("archive", "place", "length")
-    return map_frames(wanted.repartitionByRange("archive", "place").sortWithinPartitions("archive", "place"), run, RECORD)
+    size = wanted.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK))
+    return map_frames(wanted.repartitionByRange(tasks, "archive", "place").sortWithinPartitions("archive", "place"), run, RECORD)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read all records back, and return what each of them holds."""
-    folder = scratch_path(spark, "warc")
-    index = write_archives(table(spark, data_dir, "pages"), folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    index = write_archives(table(spark, data_dir, "pages"), scratch_path(spark, "warc"))
     return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

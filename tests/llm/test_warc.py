@@ -4,7 +4,7 @@ import base64
 import gzip
 import hashlib
 
-from pyarrow import fs
+from pyspark.sql import functions as F
 
 from staysort.llm import warc
 from staysort.session import scratch_path
@@ -34,10 +34,19 @@ def test_index_selects_single_records_and_files_are_plain_warc(spark):
     index = warc.write_archives(pages.coalesce(2), f"file://{scratch_path(spark, 'archives')}")
     some = warc.read_records(index.where("url like '%7'")).collect()
     assert sorted(bytes(r["payload"]) for r in some) == sorted(f"page {i}".encode() for i in (7, 17, 27, 37, 47))
-    store, path = fs.FileSystem.from_uri(index.first()["archive"])
-    assert gzip.decompress(store.open_input_file(path).read()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    files, path = warc.store(index.first()["archive"])
+    assert gzip.decompress(files.open_input_file(path).read()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
 def test_empty_table(spark):
     index = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{scratch_path(spark, 'archives')}")
     assert warc.read_records(index).count() == 0
+
+
+def test_paths_and_reading_tasks(spark):
+    assert warc.qualified(spark, "/tmp/archives").startswith("file:/")
+    assert warc.store("file:/tmp/a")[1] == warc.store("file:///tmp/a")[1] == "/tmp/a"
+    pages = spark.createDataFrame([(i, None, f"page {i}") for i in range(200)], "page_id long, url string, html string")
+    read = warc.read_records(warc.write_archives(pages, scratch_path(spark, "archives")))
+    tasks = [r["n"] for r in read.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(tasks) == spark.sparkContext.defaultParallelism and max(tasks) < 100
