@@ -4,7 +4,8 @@ Gaussian projections keep distances up to a chi-square factor.  A kd-tree over t
 projected points yields them leaf by leaf, nearest first; the original vectors of a
 leaf are then compared exactly.  The search ends when a chi-square test says that a
 nearer point is unlikely to lie further out.  Inner products become distances by
-one more coordinate that brings all vectors to the same length.
+one more coordinate that brings all vectors to the same length; queries count by
+their direction alone, so that the scale of the vectors doesn't matter.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from staysort.session import ship_package
 DIMENSIONS = 8
 #: Rows of one cell (a kd-tree of its own) and of one leaf; sample that the cells are cut by.
 CELL, LEAF, SAMPLE = 8192, 256, 20_000
+#: Queries that meet a cell in one piece.
+QUERIES = 50_000
 #: The share of true neighbours that the stopping test lets through.
 CONFIDENCE = 0.99
 
@@ -37,11 +40,25 @@ def chi_square_limit(confidence: float, dimensions: int = DIMENSIONS) -> float:
     return hi
 
 
-def project(vectors: np.ndarray, length: float) -> np.ndarray:
-    """Projections of base vectors, each brought to ``length`` by one more coordinate; 0 leaves it out, for queries."""
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Length of every row, without squares that leave the range of doubles."""
+    top = np.abs(vectors).max(axis=1, initial=0)
+    return top * np.sqrt(((vectors / np.where(top > 0, top, 1)[:, None]) ** 2).sum(axis=1))
+
+
+def project(vectors: np.ndarray, length: float | None = None) -> np.ndarray:
+    """Projections of base vectors, divided by ``length`` and brought to length 1 by one more coordinate, or of queries' directions."""
     axes = np.random.default_rng(19).normal(size=(vectors.shape[1] + 1, DIMENSIONS))
-    extra = np.sqrt(np.maximum(length**2 - (vectors**2).sum(axis=1), 0)) if length else np.zeros(len(vectors))
-    return vectors @ axes[1:] + extra[:, None] * axes[0]
+    if length is None:
+        return (vectors / lengths(vectors)[:, None]) @ axes[1:]
+    part = vectors / length
+    return part @ axes[1:] + np.sqrt(np.maximum(1 - (part**2).sum(axis=1), 0))[:, None] * axes[0]
+
+
+def reach(worst: np.ndarray, own: np.ndarray, length: float, limit: float) -> np.ndarray:
+    """Squared projected distance within which rows better than the inner product ``worst`` lie, but for a small chance."""
+    nearness = np.where(np.isfinite(worst), worst, 0) / lengths(own) / length
+    return np.where(np.isfinite(worst), limit * np.maximum(2 - 2 * nearness, 0) + 1e-9, np.inf)
 
 
 def halves(points: np.ndarray, most: int) -> list[np.ndarray]:
@@ -68,44 +85,41 @@ def search(ids: np.ndarray, base: np.ndarray, queries: pd.DataFrame, own: np.nda
     """The ``k`` nearest rows of one cell for each query, with exact inner products.
 
     ``queries`` has ``query_id`` and ``worst``, the inner product that a row must reach to matter.
-    Leaves are visited in rounds of growing size, in the order of their distance.
+    Leaves are visited in rounds of growing size, in the order of their distance.  Matrix
+    products may differ in their last digit where vectors are equal, so each query holds
+    places for all equal rows at its edge (at most ``k + 1``) until exact sums rank them.
     """
-    order = np.argsort(ids, kind="stable")
-    ids, base = ids[order], base[order]
-    points, shadows = project(base, length), project(own, 0)
-    leaves = [np.sort(rows) for rows in halves(points, LEAF)]
+    points, shadows = project(base, length), project(own)
+    leaves = halves(points, LEAF)
     low = np.stack([points[r].min(axis=0) for r in leaves])
     high = np.stack([points[r].max(axis=0) for r in leaves])
     far = outside(shadows, low, high)
     nearest = np.argsort(far, axis=1)
     asked, worst = queries["query_id"].to_numpy(np.int64), queries["worst"].to_numpy(float).copy()
-    scores, found = np.full((len(own), k), -np.inf), np.full((len(own), k), -1)
-    norm = (own**2).sum(axis=1) + length**2
+    places = 2 * k + 2
+    scores, found = np.full((len(own), places), -np.inf), np.full((len(own), places), -1)
     start, size = 0, 1
     while start < len(leaves):
         chosen = nearest[:, start : start + size]
-        reach = limit * np.maximum(norm - 2 * worst, 0) + 1e-9  # a nearer point projects beyond this with little chance
-        query, at = np.nonzero(np.take_along_axis(far, chosen, axis=1) <= np.where(np.isfinite(worst), reach, np.inf)[:, None])
+        query, at = np.nonzero(np.take_along_axis(far, chosen, axis=1) <= reach(worst, own, length, limit)[:, None])
         if not len(query):
             break
         leaf = chosen[query, at]
         by_leaf = np.argsort(leaf, kind="stable")
         for part in np.split(by_leaf, np.flatnonzero(np.diff(leaf[by_leaf])) + 1):
             rows, q = leaves[leaf[part[0]]], query[part]
-            value = np.round(own[q] @ base[rows].T, 13)  # equal vectors tie, wherever they stand
+            value = own[q] @ base[rows].T
             value[ids[rows][None] == asked[q][:, None]] = -np.inf
             value, place = np.hstack([scores[q], value]), np.hstack([found[q], np.broadcast_to(rows, value.shape)])
-            edge = -np.partition(-value, k - 1, axis=1)[:, k - 1]
-            keep = value >= edge[:, None]
-            for i in np.flatnonzero(keep.sum(axis=1) > k):  # ties at the edge: smaller ids first
-                keep[i] = False
-                keep[i, np.lexsort((place[i], -value[i]))[:k]] = True
-            scores[q], found[q] = value[keep].reshape(-1, k), place[keep].reshape(-1, k)
-            worst[q] = np.maximum(worst[q], edge)
+            best = np.argpartition(-value, (k - 1, places - 1), axis=1)[:, :places]
+            scores[q], found[q] = np.take_along_axis(value, best, axis=1), np.take_along_axis(place, best, axis=1)
+            worst[q] = np.maximum(worst[q], scores[q, k - 1])
         start, size = start + size, size * 2
-    q, at = np.nonzero(found >= 0)
+    q, at = np.nonzero(scores > -np.inf)
     rows = found[q, at]
-    return pd.DataFrame({"query_id": asked[q], "vec_id": ids[rows], "score": (own[q] * base[rows]).sum(axis=1)})
+    result = pd.DataFrame({"query_id": asked[q], "vec_id": ids[rows], "score": (own[q] * base[rows]).sum(axis=1), "row": q})
+    ranked = result.sort_values(["row", "score", "vec_id"], ascending=[True, False, True]).drop_duplicates(["row", "vec_id"])
+    return ranked.groupby("row").head(k)[["query_id", "vec_id", "score"]]
 
 
 def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE) -> DataFrame:
@@ -119,38 +133,44 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, confide
 
     A kd-tree over a bounded sample cuts the space into cells; every row belongs to one.
     A query first searches its own cell, which bounds its distance, and then only cells
-    that the same stopping test can't rule out.
+    that the same stopping test can't rule out.  Of equal vectors only the ``k + 1``
+    smallest ids can be among a query's nearest, so the others are left out before the
+    search.  Cells that hold more rows than planned are searched in pieces, and queries in
+    blocks, whose results are merged.
     """
     spark = base.sparkSession
     ship_package(spark)
     ready = lambda df: df.where(usable() & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
-    rows = ready(base)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    same = Window.partitionBy("embedding").orderBy("vec_id")
+    rows = staged(ready(base).withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1).select("vec_id", "embedding").distinct(), "vectors")
+    top = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
+    norm = top * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + (x / top) * (x / top)))
     facts = rows.agg(F.count("*").alias("n"), F.max(norm).alias("length"), F.max(F.size("embedding")).alias("width")).first()
-    width, length = max(facts["width"] or 0, ready(queries).agg(F.max(F.size("embedding"))).first()[0] or 0), (facts["length"] or 0.0) * (1 + 1e-9)
+    wanted = ready(queries).agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width")).first()
+    width, length = max(facts["width"] or 0, wanted["width"] or 0), (facts["length"] or 1.0) * (1 + 1e-9)
+    blocks = -(-wanted["n"] // QUERIES) or 1
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas() if facts["n"] > CELL else rows.limit(0).toPandas()
     limit = chi_square_limit(confidence)
     points = project(matrix(sample["embedding"], width), length) if len(sample) else np.zeros((1, DIMENSIONS))
     centres = np.stack([points[r].mean(axis=0) for r in halves(points, max(1, int(len(points) * CELL / max(facts["n"], CELL))))])
 
-    def cell_of(shadow: np.ndarray) -> np.ndarray:
-        return np.argmin((centres**2).sum(axis=1) - 2 * shadow @ centres.T, axis=1)
-
-    def place(base_rows: bool):
+    def place(scale: float | None):
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in frames:
                 if len(part):
-                    shadow = project(matrix(part["embedding"], width), length if base_rows else 0)
-                    away = ((shadow - centres[(cell := cell_of(shadow))]) ** 2).sum(axis=1)
-                    yield part.assign(cell=cell, away=away)
+                    shadow = project(matrix(part["embedding"], width), scale)
+                    cell = np.argmin((centres**2).sum(axis=1) - 2 * shadow @ centres.T, axis=1)
+                    yield part.assign(cell=cell, away=((shadow - centres[cell]) ** 2).sum(axis=1))
 
         return run
 
     shape = "vec_id long, embedding array<double>, cell int, away double"
     as_double = lambda df: df.withColumn("embedding", F.col("embedding").cast("array<double>"))
-    placed = staged(as_double(rows).mapInPandas(place(True), shape), "vector-cells")
-    asked = staged(as_double(ready(queries)).mapInPandas(place(False), shape), "query-cells")
-    radius = {r["cell"]: math.sqrt(r["away"]) for r in placed.groupBy("cell").agg(F.max("away").alias("away")).collect()}
+    placed = staged(as_double(rows).mapInPandas(place(length), shape), "vector-cells")
+    asked = staged(as_double(ready(queries)).mapInPandas(place(None), shape).withColumnRenamed("vec_id", "query_id"), "query-cells")
+    sizes = staged(placed.groupBy("cell").agg(F.max("away").alias("away"), F.ceil(F.count("*") / (2 * CELL)).cast("int").alias("pieces")), "cell-sizes")
+    radius = {r["cell"]: math.sqrt(r["away"]) for r in sizes.collect()}
+    pieces = sizes.select("cell", "pieces")
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
@@ -159,30 +179,35 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, confide
         parts = [right.iloc[i : i + 1024] for i in range(0, len(right), 1024)]
         return pd.concat([search(ids, base, p, matrix(p["embedding"], width), k, length, limit) for p in parts])
 
-    result = "query_id long, vec_id long, score double"
-    cells = placed.groupBy("cell")
-    home = asked.select(F.col("vec_id").alias("query_id"), "embedding", F.lit(float("-inf")).alias("worst"), "cell")
-    near = staged(cells.cogroup(home.groupBy("cell")).applyInPandas(compare, result), "own-cell")
+    key, result = ["cell", "piece", "block"], "query_id long, vec_id long, score double"
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    cells = placed.join(pieces, "cell").withColumn("piece", F.pmod(F.xxhash64("vec_id"), "pieces").cast("int"))
+    cells = cells.select("vec_id", "embedding", "cell", "piece", each(F.lit(blocks)).alias("block"))
+
+    def searched(visits: DataFrame) -> DataFrame:
+        dealt = visits.join(pieces, "cell").withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+        dealt = dealt.select("query_id", "embedding", "worst", "cell", "block", each(F.col("pieces")).alias("piece"))
+        return cells.groupBy(*key).cogroup(dealt.groupBy(*key)).applyInPandas(compare, result)
+
+    near = staged(searched(asked.withColumn("worst", F.lit(float("-inf")))), "own-cell")
     bound = near.distinct().groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").alias("worst"))
 
     def others(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.array(sorted(radius), np.int64)
-        reach = np.array([radius[c] for c in known])
+        wide = np.array([radius[c] for c in known])
         for part in frames:
-            if not len(part):
+            if not len(part) or not len(known):
                 continue
             own = matrix(part["embedding"], width)
-            shadow, worst = project(own, 0), part["worst"].to_numpy(float)
-            gap = np.maximum(np.sqrt(np.maximum(((shadow[:, None] - centres[known][None]) ** 2).sum(axis=2), 0)) - reach, 0)
-            far = np.sqrt(limit * np.maximum((own**2).sum(axis=1) + length**2 - 2 * np.where(np.isfinite(worst), worst, 0), 0)) + 1e-6
-            q, at = np.nonzero((gap <= np.where(np.isfinite(worst), far, np.inf)[:, None]) & (known[None] != part["cell"].to_numpy()[:, None]))
+            away = np.sqrt(np.maximum(((project(own)[:, None] - centres[known][None]) ** 2).sum(axis=2), 0))
+            far = np.sqrt(reach(part["worst"].to_numpy(float), own, length, limit)) + 1e-6
+            q, at = np.nonzero((away - wide <= far[:, None]) & (known[None] != part["cell"].to_numpy()[:, None]))
             yield part.iloc[q][["query_id", "embedding", "worst"]].assign(cell=known[at])
 
-    bounded = home.drop("worst").join(bound, "query_id", "left").withColumn("worst", F.when(F.col("found") >= k, F.col("worst")).otherwise(float("-inf")))
+    bounded = asked.join(bound, "query_id", "left").withColumn("worst", F.when(F.col("found") >= k, F.col("worst")).otherwise(float("-inf")))
     further = bounded.select("query_id", "embedding", "worst", "cell").mapInPandas(others, "query_id long, embedding array<double>, worst double, cell int")
-    rest = cells.cogroup(further.groupBy("cell")).applyInPandas(compare, result)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    ranked = near.unionAll(rest).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = near.unionAll(searched(further)).distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -42,3 +42,26 @@ def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.nearest_neighbours(frame, frame.where("vec_id = 0")).orderBy("rank").collect()] == [(0, 1, 1, 2.0), (0, 2, 2, 0.5)]
     assert neighbours.nearest_neighbours(frame.where("vec_id > 5"), frame.where("vec_id > 5")).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1e-9, 1e-3, 1e5])
+def test_scale_of_the_vectors_and_a_third_of_equal_rows(spark, monkeypatch, scale):
+    monkeypatch.setattr(neighbours, "CELL", 60)
+    monkeypatch.setattr(neighbours, "LEAF", 16)
+    monkeypatch.setattr(neighbours, "QUERIES", 10)
+    draw = np.random.default_rng(3)
+    base = draw.normal(size=(600, 8)) * scale
+    base[::3] = 3 * base[0]  # longest, and so nearest to one another
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(frame, frame.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r["query_id"], {})[r["rank"]] = (r["vec_id"], r["score"])
+    hits = 0
+    for q in range(0, 600, 20):
+        value = (base * base[q]).sum(axis=1)
+        value[q] = -np.inf
+        best = np.lexsort((np.arange(600), -value))[:20]
+        hits += len(set(best.tolist()) & {v for v, _ in found[q].values()})
+        assert all(s == pytest.approx(value[v], rel=1e-12) for v, s in found[q].values())
+    assert sorted(found) == list(range(0, 600, 20)) and hits >= 0.97 * 600
+    assert [found[0][r][0] for r in range(1, 21)] == list(range(3, 61, 3))
