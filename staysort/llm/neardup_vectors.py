@@ -25,7 +25,7 @@ from staysort.session import ship_package
 
 #: Neighbours per vector inside its group and outside, vectors per leaf of the starting graph, and leaves' trees.
 NEIGHBOURS, LEAF, TREES = 8, 512, 3
-#: Vectors of one label compared in one piece, and rows audited by brute force.
+#: Vectors of one group compared in one piece, and rows audited by brute force.
 BLOCK, AUDIT = 256, 200
 #: Links for the neighbour lists, and those that only say which groups belong together (``joins``).
 LINKS = "a long, b long, likeness double, joins boolean"
@@ -37,6 +37,33 @@ def unit(embeddings: pd.Series, width: int) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
+def reaches(value: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which cosines ``value`` of the rows ``a`` with the rows ``b`` are at least ``least``.
+
+    Matrix products of other shapes may differ in their last digits, so those beside the
+    threshold are summed again in one fixed order, and every task decides alike.
+    """
+    close = value >= least
+    i, j = np.nonzero(np.abs(value - least) < 1e-12)
+    close[i, j] = (a[i] * b[j]).sum(axis=1) >= least
+    return close
+
+
+def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Batches of rows sorted by ``key``, cut anew so that none splits a group."""
+    left = None
+    for part in frames:
+        part = part if left is None else pd.concat([left, part], ignore_index=True)
+        if len(part):
+            keys = part[key].to_numpy()
+            cut = np.searchsorted(keys, keys[-1])
+            if cut:
+                yield part.iloc[:cut]
+            left = part.iloc[cut:]
+    if left is not None and len(left):
+        yield left
+
+
 def spanning(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     """Fewest links that hold together everything that the links ``a``, ``b`` do."""
     ids, at = np.unique(np.r_[a, b].astype(np.int64), return_inverse=True)
@@ -52,7 +79,7 @@ def closest(ids: np.ndarray, rows: np.ndarray, group: np.ndarray, k: int, least:
     value = rows @ rows.T
     np.fill_diagonal(value, -np.inf)
     same = group[:, None] == group[None]
-    a, b = np.nonzero((value >= least) & ~same)
+    a, b = np.nonzero(reaches(value, rows, rows, least) & ~same)
     out, k = [spanning(ids[a], ids[b])], min(k, len(rows))
     for side in (same, ~same):
         near = np.where(side, value, -np.inf)
@@ -132,7 +159,7 @@ def descend(graph: DataFrame, nodes: DataFrame, width: int, least: float) -> Dat
         for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(part)]):
             value = rows[lo:hi] @ rows[lo:hi].T
             same = group[lo:hi, None] == group[None, lo:hi]
-            a, b = np.nonzero((value >= least) & ~same)
+            a, b = np.nonzero(reaches(value, rows[lo:hi], rows[lo:hi], least) & ~same)
             joins.append((ids[lo + a], ids[lo + b]))
             a, b = np.nonzero(value > np.where(same, inside[lo:hi, None], outside[lo:hi, None]))
             apart = a != b
@@ -148,25 +175,95 @@ def descend(graph: DataFrame, nodes: DataFrame, width: int, least: float) -> Dat
 
 
 def exact_links(nodes: DataFrame, groups: DataFrame, width: int, least: float) -> DataFrame:
-    """For every vector of the groups that links made, how many rows of its group reach the threshold.
+    """For every vector of the groups that links made, how many rows of its group reach the threshold, itself and its copies included.
 
-    Groups are compared in pairs of blocks, so that no task holds a whole large one,
-    and only counts leave a task.
+    Groups of up to ``BLOCK`` vectors are compared whole, many in one task.  Larger ones
+    are cut into blocks of vectors in the same directions.  The centres and radii of two blocks
+    show whether all of their pairs are links, or none; only the vectors of other pairs of blocks meet.
     """
-    sized = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = nodes.join(groups, "node").join(staged(sized, "group-sizes"), "component")
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    one = members.select("component", "node", "embedding", "copies", F.col("block").alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
-    other = members.select("component", "node", "embedding", "copies", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), F.col("block").alias("j"))
-    other = other.toDF(*other.columns)  # columns of its own, so that the two sides can't be confused
-
-    def count(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        close = unit(left["embedding"], width) @ unit(right["embedding"], width).T >= least
-        close &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()[None]
-        return pd.DataFrame({"node": left["node"], "links": close @ right["copies"].to_numpy(np.int64)})
+    sized = groups.groupBy("component").agg(F.count("*").alias("size"))
+    members = nodes.join(groups, "node").join(staged(sized, "group-sizes"), "component").select("component", "size", "node", "copies", "embedding")
+    found = "node long, links long"
+
+    def small(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in whole_groups(frames, "component"):
+            rows, copies, group = unit(part["embedding"], width), part["copies"].to_numpy(np.int64), part["component"].to_numpy(np.int64)
+            links = [reaches(r @ r.T, r, r, least) @ c for r, c in ((rows[i:j], copies[i:j]) for i, j in spans(group))]
+            yield pd.DataFrame({"node": part["node"], "links": np.concatenate(links)})
+
+    whole = members.where(F.col("size") <= BLOCK).repartition("component").sortWithinPartitions("component").mapInPandas(small, found)
+    large = staged(members.where(F.col("size") > BLOCK), "large-groups")
+    return whole if large.isEmpty() else whole.unionAll(block_links(large, width, least))
+
+
+def spans(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal keys."""
+    cuts = np.flatnonzero(np.diff(keys)) + 1
+    return list(zip(np.r_[0, cuts].tolist(), np.r_[cuts, len(keys)].tolist()))
+
+
+def block_links(members: DataFrame, width: int, least: float) -> DataFrame:
+    """``exact_links`` for large groups, by pairs of blocks."""
+    bits = F.ceil(F.log2(F.col("size") / BLOCK)).cast("int")
+
+    def direct(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = np.random.default_rng(11).normal(size=(width, 30))
+        for part in frames:
+            if len(part):
+                yield part.assign(side=(unit(part["embedding"], width) @ planes > 0) @ (1 << np.arange(30, dtype=np.int64)))
+
+    sided = members.mapInPandas(direct, "component long, size long, node long, copies long, embedding array<double>, side long")
+    sided = staged(sided.withColumn("side", F.col("side") % F.pow(F.lit(2), bits).cast("long")), "sides")
+    counted = staged(sided.groupBy("component", "side").agg(F.ceil(F.count("*") / BLOCK).alias("pieces")), "side-sizes")
+    block = F.col("side") * F.lit(1 << 32) + F.pmod(F.xxhash64("node"), "pieces")
+    dealt = staged(sided.join(counted, ["component", "side"]).select("component", block.alias("block"), "node", "copies", "embedding"), "blocks")
+
+    def outline(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = unit(rows["embedding"], width)
+        centre = vectors.mean(axis=0)
+        size = np.sqrt((centre**2).sum())
+        centre = centre / size if size > 1e-9 else vectors[0]
+        radius = float(np.arccos(np.clip(vectors @ centre, -1, 1)).max())
+        return pd.DataFrame({"component": rows["component"][:1], "block": rows["block"][:1], "radius": radius, "copies": rows["copies"].sum(), "centre": [centre]})
+
+    outlines = staged(dealt.groupBy("component", "block").applyInPandas(outline, "component long, block long, radius double, copies long, centre array<double>"), "outlines")
+    # The blocks of a very large group are themselves compared in sections.
+    sections = staged(outlines.groupBy("component").agg(F.ceil(F.count("*") / 2048).cast("int").alias("sections")), "sections")
+    placed = outlines.join(sections, "component").withColumn("own", F.pmod(F.xxhash64("block"), "sections").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("sections") - 1))
+    left = placed.select("component", "block", "radius", "copies", "centre", F.col("own").alias("i"), other.alias("j"))
+    right = placed.select("component", "block", "radius", "copies", "centre", other.alias("i"), F.col("own").alias("j"))
+    right = right.toDF(*right.columns)  # columns of its own, so that the two sides can't be confused
+    angle, slack = np.arccos(least), 1e-6
+
+    def decide(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if not len(a) or not len(b):
+            return pd.DataFrame({"component": [], "block": [], "other": [], "links": []})
+        apart = np.arccos(np.clip(np.stack(a["centre"]) @ np.stack(b["centre"]).T, -1, 1))
+        spread = a["radius"].to_numpy()[:, None] + b["radius"].to_numpy()[None] + slack
+        sure = apart + spread < angle
+        x, y = np.nonzero(~sure & (apart - spread <= angle))
+        blocks, others = a["block"].to_numpy(np.int64), b["block"].to_numpy(np.int64)
+        known = pd.DataFrame({"block": blocks, "other": None, "links": sure @ b["copies"].to_numpy(np.int64)})
+        open_ = pd.DataFrame({"block": blocks[x], "other": others[y], "links": 0})
+        return pd.concat([known.astype({"other": "Int64"}), open_.astype({"other": "Int64"})]).assign(component=a["component"].iloc[0])
 
     key = ["component", "i", "j"]
-    return one.groupBy(*key).cogroup(other.groupBy(*key)).applyInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    decided = staged(left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(decide, "component long, block long, other long, links long"), "block-pairs")
+    known = decided.where("other is null").groupBy("component", "block").agg(F.sum("links").alias("links"))
+    sure = dealt.join(known, ["component", "block"]).select("node", "links")
+    pairs = decided.where("other is not null").select("component", "block", "other")
+    one = dealt.join(pairs, ["component", "block"]).select("component", "block", "other", "node", "embedding")
+    two = dealt.withColumnRenamed("block", "other").join(pairs, ["component", "other"]).select("component", "block", "other", "copies", "embedding")
+    two = two.toDF(*two.columns)
+
+    def count(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        x, y = unit(a["embedding"], width), unit(b["embedding"], width)
+        return pd.DataFrame({"node": a["node"], "links": reaches(x @ y.T, x, y, least) @ b["copies"].to_numpy(np.int64)})
+
+    key = ["component", "block", "other"]
+    compared = one.groupBy(*key).cogroup(two.groupBy(*key)).applyInPandas(count, "node long, links long")
+    return sure.unionAll(compared).groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def missed_links(nodes: DataFrame, width: int, least: float, seed: int) -> DataFrame:
@@ -178,7 +275,8 @@ def missed_links(nodes: DataFrame, width: int, least: float, seed: int) -> DataF
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in frames:
             if len(part) and len(sample):
-                close = unit(part["embedding"], width) @ asked.T >= least
+                own = unit(part["embedding"], width)
+                close = reaches(own @ asked.T, own, asked, least)
                 close &= part["label"].to_numpy()[:, None] == sample["label"].to_numpy()[None]
                 close &= part["component"].to_numpy()[:, None] != sample["component"].to_numpy()[None]
                 a, b = np.nonzero(close)
@@ -207,23 +305,23 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     grouped = lambda: nodes.join(groups, "node", "left").select("node", "label", "embedding", F.coalesce("component", "node").alias("component"))
     near = lambda links: links.where("not joins").select("a", "b", "likeness")
-    reach, turn = least - 1e-12, 0
-    found = staged(leaf_links(grouped(), width, depth, turn, reach), "links-found")
+    turn = 0
+    found = staged(leaf_links(grouped(), width, depth, turn, least), "links-found")
     links = near(found)
     while True:
         joins = found.where("joins").select("a", "b")
         if not joins.isEmpty():
             groups = staged(connected_components(joins.unionAll(groups.toDF("a", "b"))), "vector-groups")
         graph = staged(best_links(links, groups), "graph")
-        found, turn = staged(descend(graph, grouped(), width, reach), "links-found"), turn + 1
+        found, turn = staged(descend(graph, grouped(), width, least), "links-found"), turn + 1
         if found.where("joins").isEmpty():
             missed = staged(missed_links(grouped(), width, least, turn), "links-missed")
             if missed.isEmpty():
                 break
-            found = staged(found.unionAll(missed).unionAll(leaf_links(grouped(), width, depth, turn, reach)), "links-found")
+            found = staged(found.unionAll(missed).unionAll(leaf_links(grouped(), width, depth, turn, least)), "links-found")
         links = graph.select("a", "b", "likeness").unionAll(near(found))
     counted = nodes.join(exact_links(nodes, groups, width, least), "node", "left").join(groups, "node", "left")
-    counted = counted.select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
+    counted = counted.select("label", "embedding", (F.greatest(F.coalesce("links", "copies"), "copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
     marked = rows.withColumn("fit", usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     joined = marked.where("fit").join(staged(counted, "vector-links"), ["label", "embedding"]).select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"))
     alone = marked.where("not fit").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -51,3 +51,19 @@ def test_dense_clusters_that_touch_are_one_group(spark):
             rows += [(len(rows) + i, (centre + draw.normal(size=16) * 1e-4).tolist(), 0) for i in range(30)]
     found = nd.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert all((r["component_id"], r["n_links"]) == (r["vec_id"] // 60 * 60, 59) for r in found)
+
+
+def test_pairs_beside_the_threshold(spark):
+    turned = lambda cosine: [cosine, (1 - cosine**2) ** 0.5]
+    rows = [(0, [1.0, 0.0], 0), (1, turned(0.98 - 5e-14), 0), (2, [1.0, 0.0], 1), (3, turned(0.98 + 5e-14), 1)]
+    found = nd.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [(0, 0, 0), (1, 0, 1), (2, 1, 2), (3, 1, 2)]
+
+
+def test_one_large_group_is_decided_by_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 50)
+    draw = np.random.default_rng(8)
+    centre = draw.normal(size=16)
+    tight = [(i, (centre + draw.normal(size=16) * 0.01).tolist(), 0) for i in range(900)]
+    frame = spark.createDataFrame(tight, "vec_id long, embedding array<double>, label int")
+    assert {(r["n_links"], r["component_id"]) for r in nd.near_duplicate_vectors(frame).collect()} == {(899, 0)}
