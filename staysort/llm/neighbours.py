@@ -143,11 +143,13 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20, confide
     ready = lambda df: df.where(usable() & F.col("vec_id").isNotNull()).select("vec_id", "embedding")
     same = Window.partitionBy("embedding").orderBy("vec_id")
     rows = staged(ready(base).withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1).select("vec_id", "embedding").distinct(), "vectors")
-    top = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
-    norm = top * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + (x / top) * (x / top)))
-    facts = rows.agg(F.count("*").alias("n"), F.max(norm).alias("length"), F.max(F.size("embedding")).alias("width")).first()
+    largest = F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))).alias("largest")
+    facts = rows.agg(F.count("*").alias("n"), largest, F.max(F.size("embedding")).alias("width")).first()
+    scale = F.lit(facts["largest"] or 1.0)  # squares stay within the range of doubles
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + (x / scale) * (x / scale))) * scale
+    longest = rows.agg(F.max(norm)).first()[0] or 1.0
     wanted = ready(queries).agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("width")).first()
-    width, length = max(facts["width"] or 0, wanted["width"] or 0), (facts["length"] or 1.0) * (1 + 1e-9)
+    width, length = max(facts["width"] or 0, wanted["width"] or 0), longest * (1 + 1e-9)
     blocks = -(-wanted["n"] // QUERIES) or 1
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas() if facts["n"] > CELL else rows.limit(0).toPandas()
     limit = chi_square_limit(confidence)
