@@ -197,3 +197,20 @@ def test_training_stops_early_and_keeps_the_best_round(spark, tmp_path):
     assert len(model.trees) == model.best_round + 4 < 60
     assert max(model.history, key=lambda h: h[1])[0] == model.best_round
     assert len(model.kept_trees()) == model.best_round
+
+
+def test_small_nodes_grow_alike_in_their_own_tasks(spark, tmp_path, monkeypatch):
+    train, val = _matrix(spark, 11, 150), _matrix(spark, 12, 40)
+    params = LM.RankerParams(n_estimators=2, learning_rate=0.3, num_leaves=5, min_child_samples=5)
+    jobs, models = [], []
+    for name, rows in (("blocks", 0), ("mixed", 400), ("tasks", LM.NODE_ROWS)):
+        monkeypatch.setattr(LM, "NODE_ROWS", rows)
+        spark.sparkContext.setJobGroup(name, name)
+        models.append(LM.Trainer(spark, params, str(tmp_path / name)).fit(train, val, S.FEATURES))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)))
+    splits = [[t[["feature", "bin", "left", "right"]].values.tolist() for t in m.trees] for m in models]
+    assert splits[0] == splits[1] == splits[2]
+    assert all(np.allclose(a["value"], b["value"]) for a, b in zip(models[0].trees, models[2].trees))
+    assert all((t["feature"] < 0).sum() == 5 for t in models[0].trees)
+    # One job for all levels below the first, not one for each.
+    assert jobs[2] < jobs[0]
