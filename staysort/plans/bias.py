@@ -43,7 +43,7 @@ def propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = TB.staged(_rows(spark, data_dir))
+    rows = TB.staged(_rows(spark, data_dir).select(S.ITEM_KEY, "position", "click_bool", "random_bool"))
     return PP.add_ips_weights(rows, PP.fit_propensity(rows))
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import functions as F
 
 from staysort import schema as S
 from staysort.functions import groups as G
-from staysort.operators import matrix as MX
 from staysort.operators import prepare as PR
 from staysort.plans import bias, exploration, preparation, ranking
 from staysort.plans import features as feature_jobs
 from staysort.sources import tables as TB
 
+#: Intermediate tables may have this many columns; the log has 54.
+NARROW = 8
 DEFAULTS = {"prop_starrating": 3, "position": 1, "price_usd": 100.0, "click_bool": 0, "booking_bool": 0, "random_bool": 1, "srch_length_of_stay": 1}
 
 
@@ -39,3 +40,22 @@ def test_availability_drops_copies_from_narrow_rows(spark, tmp_path):
     assert plan_of(found)[1].count("partial_first(") <= 1
     shares = {r.column_name: r.available_pct for r in found.collect()}
     assert len(shares) == 16 and abs(shares["comp1_rate"] - 100 / 3) < 1e-9 and shares["comp8_inv"] == 0.0
+
+
+def staged_columns(monkeypatch):
+    """The columns of every table that is staged from now on."""
+    seen = []
+    original = TB.staged
+    for module in (TB, PR):
+        monkeypatch.setattr(module, "staged", lambda df: seen.append(df.columns) or original(df))
+    return seen
+
+
+def test_weights_stage_only_the_columns_they_need(spark, tmp_path):
+    assert "site_id" not in bias._weighted_all(spark, searches(spark, tmp_path)).columns
+
+
+def test_ips_weight_summary_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    bias.ips_weight_summary(spark, folder).collect()
+    assert max(map(len, seen)) <= NARROW
