@@ -65,3 +65,9 @@ def test_ctr_change_extremes_stages_no_whole_rows(spark, tmp_path, monkeypatch):
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     bias.ctr_change_extremes(spark, folder).collect()
     assert max(map(len, seen)) <= NARROW
+
+
+def test_debiased_property_ctr_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    bias.debiased_property_ctr(spark, folder).collect()
+    assert max(map(len, seen)) <= NARROW
