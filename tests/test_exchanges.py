@@ -71,3 +71,9 @@ def test_debiased_property_ctr_stages_no_whole_rows(spark, tmp_path, monkeypatch
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     bias.debiased_property_ctr(spark, folder).collect()
     assert max(map(len, seen)) <= NARROW
+
+
+def test_mean_weight_by_position_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    bias.mean_weight_by_position(spark, folder).collect()
+    assert max(map(len, seen)) <= NARROW
