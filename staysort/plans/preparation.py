@@ -16,7 +16,7 @@ from staysort.sources import tables as TB
 
 def prepared_impressions(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """Distinct labelled rows, filled, with price_log and price_rank_in_query (not written)."""
-    return PR.prepare(TB.distinct_impressions(spark, data_dir), exact=exact)
+    return PR.prepare(TB.distinct_searches(spark, data_dir), exact=exact)
 
 
 def prepare_impressions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -77,3 +77,17 @@ def test_mean_weight_by_position_stages_no_whole_rows(spark, tmp_path, monkeypat
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     bias.mean_weight_by_position(spark, folder).collect()
     assert max(map(len, seen)) <= NARROW
+
+
+def test_one_exchange_drops_copies_and_ranks_prices(spark, tmp_path):
+    folder = searches(spark, tmp_path)
+    prepared = preparation.prepared_impressions(spark, folder)
+    assert exchanges(prepared) == 1
+    assert sorted((r.srch_id, r.prop_id, r.price_rank_in_query) for r in prepared.collect()) == [(s, p, p) for s in (1, 2) for p in (1, 2, 3)]
+
+
+def test_copies_are_dropped_by_any_part_of_the_key(spark):
+    rows = spark.range(12).select((F.col("id") % 2).alias("srch_id"), (F.col("id") % 3).alias("prop_id"), F.lit(1.0).alias("price_usd"))
+    found = G.with_group_stats(TB.distinct_by(rows, ["srch_id"]), ["srch_id"], {"n": F.count("*")})
+    assert exchanges(found) == 1
+    assert sorted(tuple(r) for r in found.collect()) == [(s, p, 1.0, 3) for s in (0, 1) for p in (0, 1, 2)]
