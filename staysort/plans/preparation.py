@@ -92,7 +92,7 @@ def search_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_row_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search context taken from the row with the lowest position, with item, click and booking counts."""
-    rows = TB.distinct_impressions(spark, data_dir)
+    rows = TB.distinct_searches(spark, data_dir)
     ctx = [c for c in S.SEARCH_CONTEXT if c in rows.columns]
     first = F.min_by(F.struct(*ctx), F.col("position")).alias("_ctx")
     agg = rows.groupBy(S.SEARCH_KEY).agg(

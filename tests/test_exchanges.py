@@ -91,3 +91,9 @@ def test_copies_are_dropped_by_any_part_of_the_key(spark):
     found = G.with_group_stats(TB.distinct_by(rows, ["srch_id"]), ["srch_id"], {"n": F.count("*")})
     assert exchanges(found) == 1
     assert sorted(tuple(r) for r in found.collect()) == [(s, p, 1.0, 3) for s in (0, 1) for p in (0, 1, 2)]
+
+
+def test_one_exchange_serves_the_search_table(spark, tmp_path):
+    found = preparation.one_row_per_search(spark, searches(spark, tmp_path))
+    assert exchanges(found) == 1
+    assert sorted((r.srch_id, r["items"]) for r in found.collect()) == [(1, 3), (2, 3)]
