@@ -97,3 +97,12 @@ def test_one_exchange_serves_the_search_table(spark, tmp_path):
     found = preparation.one_row_per_search(spark, searches(spark, tmp_path))
     assert exchanges(found) == 1
     assert sorted((r.srch_id, r["items"]) for r in found.collect()) == [(1, 3), (2, 3)]
+
+
+def test_match_features_move_rows_once(spark, tmp_path):
+    found = feature_jobs.match_features(spark, searches(spark, tmp_path))
+    assert exchanges(found) == 1
+    rows = {(r.srch_id, r.prop_id): r for r in found.collect()}
+    assert len(rows) == 6
+    assert [rows[1, p].price_diff_from_query_mean for p in (1, 2, 3)] == [-50.0, 0.0, 50.0]
+    assert [rows[1, p].competitor_rate_advantage for p in (1, 2, 3)] == [1, 0, 0]
