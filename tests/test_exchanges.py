@@ -106,3 +106,10 @@ def test_match_features_move_rows_once(spark, tmp_path):
     assert len(rows) == 6
     assert [rows[1, p].price_diff_from_query_mean for p in (1, 2, 3)] == [-50.0, 0.0, 50.0]
     assert [rows[1, p].competitor_rate_advantage for p in (1, 2, 3)] == [1, 0, 0]
+
+
+def test_the_matrix_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    matrix = feature_jobs.feature_matrix(spark, folder)
+    assert max(map(len, seen)) <= NARROW
+    assert matrix.count() == 6
