@@ -113,3 +113,9 @@ def test_the_matrix_stages_no_whole_rows(spark, tmp_path, monkeypatch):
     matrix = feature_jobs.feature_matrix(spark, folder)
     assert max(map(len, seen)) <= NARROW
     assert matrix.count() == 6
+
+
+def test_history_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    assert feature_jobs.history_features(spark, folder).count() == 6
+    assert max(map(len, seen)) <= NARROW
