@@ -119,3 +119,9 @@ def test_history_stages_no_whole_rows(spark, tmp_path, monkeypatch):
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     assert feature_jobs.history_features(spark, folder).count() == 6
     assert max(map(len, seen)) <= NARROW
+
+
+def test_correlated_feature_pairs_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    feature_jobs.correlated_feature_pairs(spark, folder).collect()
+    assert max(map(len, seen)) <= NARROW
