@@ -125,3 +125,9 @@ def test_correlated_feature_pairs_stages_no_whole_rows(spark, tmp_path, monkeypa
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     feature_jobs.correlated_feature_pairs(spark, folder).collect()
     assert max(map(len, seen)) <= NARROW
+
+
+def test_feature_summary_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    feature_jobs.feature_summary(spark, folder).collect()
+    assert max(map(len, seen)) <= NARROW
