@@ -131,3 +131,9 @@ def test_feature_summary_stages_no_whole_rows(spark, tmp_path, monkeypatch):
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     feature_jobs.feature_summary(spark, folder).collect()
     assert max(map(len, seen)) <= NARROW
+
+
+def test_feature_histograms_stages_no_whole_rows(spark, tmp_path, monkeypatch):
+    folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
+    feature_jobs.feature_histograms(spark, folder).collect()
+    assert max(map(len, seen)) <= NARROW
