@@ -137,3 +137,12 @@ def test_feature_histograms_stages_no_whole_rows(spark, tmp_path, monkeypatch):
     folder, seen = searches(spark, tmp_path), staged_columns(monkeypatch)
     feature_jobs.feature_histograms(spark, folder).collect()
     assert max(map(len, seen)) <= NARROW
+
+
+def test_training_rows_are_stored_once(spark, tmp_path):
+    out = str(tmp_path / "rows")
+    rows = [{"srch_id": s, "prop_id": p, "position": p, "click_bool": int(p == 1)} for s in range(20) for p in (1, 2)]
+    train, _, _ = ranking.training_inputs(spark, log_of(spark, tmp_path, rows), output=out)
+    assert train.count() == spark.read.parquet(out).where("split = 'train'").count() > 4
+    assert train.where("ips_weight is null").count() == 0
+    assert spark.read.parquet(f"{out}-train-weights").count() == 2
