@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from staysort import schema as S
 from staysort.session import path_exists, table_path
 from staysort.sources import sinks
+from staysort.sources.tables import distinct_by
 
 ACCEPTED = "accepted"
 #: Batches whose changes are kept apart before they are folded into the totals.
@@ -79,7 +80,7 @@ class KeyedBatches:
 
         Copies of a row carry the same time, so only the accepted rows of the batch's days are read.
         """
-        fresh = batch.dropDuplicates(self.key).withColumn("_day", F.coalesce(F.to_date("date_time"), F.lit("1970-01-01").cast("date")))
+        fresh = distinct_by(batch, self.key, self.key).withColumn("_day", F.coalesce(F.to_date("date_time"), F.lit("1970-01-01").cast("date")))
         acc = self.accepted()
         if acc is not None:
             days = [r["_day"] for r in batch.select(F.coalesce(F.to_date("date_time"), F.lit("1970-01-01").cast("date")).alias("_day")).distinct().collect()]
