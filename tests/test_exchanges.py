@@ -8,6 +8,7 @@ from staysort.operators import prepare as PR
 from staysort.plans import bias, exploration, preparation, ranking
 from staysort.plans import features as feature_jobs
 from staysort.sources import tables as TB
+from staysort.streaming.jobs import KeyedBatches
 
 #: Intermediate tables may have this many columns; the log has 54.
 NARROW = 8
@@ -146,3 +147,10 @@ def test_training_rows_are_stored_once(spark, tmp_path):
     assert train.count() == spark.read.parquet(out).where("split = 'train'").count() > 4
     assert train.where("ips_weight is null").count() == 0
     assert spark.read.parquet(f"{out}-train-weights").count() == 2
+
+
+def test_a_stream_moves_new_rows_as_they_are(spark, tmp_path):
+    log = TB.read_impressions(spark, searches(spark, tmp_path))
+    fresh = KeyedBatches(spark, "batches-without-history", list(S.ROW_KEY), log.schema).new_rows(log, 0)
+    assert "partial_first(" not in plan_of(fresh)[1] and exchanges(fresh) == 1
+    assert fresh.count() == 6
