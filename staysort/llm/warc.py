@@ -15,12 +15,11 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysort.llm.common import by_bytes, map_frames, staged, table
-from staysort.session import scratch_path, ship_package
+from staysort.session import qualified, scratch_path, ship_package, store
 
 INDEX = "page_id long, archive string, place long, length long, url string, payload_digest string, record_type string, refers_to long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -31,20 +30,6 @@ TASK = 1 << 26
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with the scheme and host that Spark itself resolves it to."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
-
-
-def store(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a URI; Hadoop's names for S3 are one store here."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
-
-
 def digest(payload: bytes) -> str:
     """SHA-1 in base32, as WARC digest fields carry it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()

@@ -214,3 +214,23 @@ def test_small_nodes_grow_alike_in_their_own_tasks(spark, tmp_path, monkeypatch)
     assert all((t["feature"] < 0).sum() == 5 for t in models[0].trees)
     # One job for all levels below the first, not one for each.
     assert jobs[2] < jobs[0]
+
+
+def test_rounds_share_jobs_and_tasks_agree(spark, tmp_path, monkeypatch):
+    train, val = _matrix(spark, 13, 150), _matrix(spark, 14, 40)
+    params = LM.RankerParams(n_estimators=7, learning_rate=0.3, num_leaves=9, min_child_samples=5, checkpoint_every=3)
+    fit = lambda name, params=params: LM.Trainer(spark, params, str(tmp_path / name)).fit(train, val, S.FEATURES)
+    jobs, models = {}, {}
+    for name, held_nodes, held_rows in (("steps", 0, 500), ("one task", 100, 10**6), ("tasks", 100, 500)):
+        monkeypatch.setattr(LM, "HELD_NODES", held_nodes)
+        monkeypatch.setattr(LM, "HELD_ROWS", held_rows)
+        spark.sparkContext.setJobGroup(name, name)
+        models[name] = fit(name)
+        jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    splits = {name: [t[["feature", "bin", "left", "right"]].values.tolist() for t in m.trees] for name, m in models.items()}
+    assert splits["steps"] == splits["one task"] == splits["tasks"] and len(splits["tasks"]) == 7
+    assert np.allclose(models["steps"].history, models["tasks"].history) and models["steps"].best_round == models["tasks"].best_round
+    # More rounds between two savings need no more jobs.
+    spark.sparkContext.setJobGroup("longer", "longer")
+    fit("longer", LM.RankerParams(**{**params.__dict__, "n_estimators": 21, "checkpoint_every": 9}))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("longer")) <= jobs["tasks"] < jobs["steps"]
