@@ -43,7 +43,8 @@ def propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = TB.staged(_rows(spark, data_dir).select(S.ITEM_KEY, "position", "click_bool", "random_bool"))
+    needed = [S.ITEM_KEY, "position", "click_bool", "random_bool"]
+    rows = TB.staged(TB.distinct_by(TB.read_impressions(spark, data_dir).select(S.SEARCH_KEY, *needed), S.ROW_KEY).select(*needed))
     return PP.add_ips_weights(rows, PP.fit_propensity(rows))
 
 

@@ -154,3 +154,22 @@ def test_a_stream_moves_new_rows_as_they_are(spark, tmp_path):
     fresh = KeyedBatches(spark, "batches-without-history", list(S.ROW_KEY), log.schema).new_rows(log, 0)
     assert "partial_first(" not in plan_of(fresh)[1] and exchanges(fresh) == 1
     assert fresh.count() == 6
+
+
+def test_a_larger_log_gets_more_tasks(spark, tmp_path, monkeypatch):
+    """Rows per task stay alike, however many rows there are."""
+    log = spark.range(6000).selectExpr("id % 1000 as srch_id", "id % 3000 as prop_id", "cast(1 + id % 30 as int) as position", "cast(id % 2 as int) as click_bool", "1 as random_bool")
+    log.write.parquet(str(tmp_path / "search_impressions.parquet"))
+    monkeypatch.setattr(TB, "ROWS_PER_TASK", 100)
+    most, real = [], TB.staged
+
+    def staged(df):
+        out = real(df)
+        if "prop_id" in df.columns:
+            most.append(max(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()))
+        return out
+
+    monkeypatch.setattr(TB, "staged", staged)
+    found = bias.mean_weight_by_position(spark, str(tmp_path)).collect()
+    assert sum(r["rows"] for r in found) == 3000
+    assert len(most) == 1 and most[0] <= 200
