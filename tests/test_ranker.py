@@ -234,3 +234,28 @@ def test_rounds_share_jobs_and_tasks_agree(spark, tmp_path, monkeypatch):
     spark.sparkContext.setJobGroup("longer", "longer")
     fit("longer", LM.RankerParams(**{**params.__dict__, "n_estimators": 21, "checkpoint_every": 9}))
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("longer")) <= jobs["tasks"] < jobs["steps"]
+
+
+def test_quick_rounds_share_one_job_and_one_saving(spark, tmp_path, monkeypatch):
+    train, val = _matrix(spark, 15, 60), _matrix(spark, 16, 30)
+    params = LM.RankerParams(n_estimators=24, learning_rate=0.1, num_leaves=6, min_child_samples=5, checkpoint_every=2)
+    saved, save = [], LM.Trainer.save
+    monkeypatch.setattr(LM.Trainer, "save", lambda self, model: (saved.append(len(model.trees)), save(self, model)))
+    monkeypatch.setattr(LM, "SAVE_SECONDS", 10_000)
+    model = LM.Trainer(spark, params, str(tmp_path / "model")).fit(train, val, S.FEATURES)
+    assert saved == [2, 24] and len(model.history) == 24
+
+
+def test_best_splits_of_shares_are_the_best_of_all():
+    """Tasks that look at some features each find together what one task finds among all."""
+    rng = np.random.default_rng(3)
+    sizes, feats, params = np.array([3, 9, 5, 7]), np.array([0, 1, 3, 4]), LM.RankerParams(min_child_samples=2)
+    bins = np.stack([rng.integers(0, size, 400) for size in (3, 9, 2, 5, 7)], axis=1).astype(np.uint8)
+    block = {"bins": bins, "g": rng.integers(-9, 9, 400).astype(float), "h": rng.integers(1, 9, 400).astype(float)}
+    hist = LM.histogram_of(np.array_split(np.arange(400), 4), block, feats, sizes)
+    whole = LM.best_splits(hist, feats, sizes, params)
+    shares = np.stack([LM.best_splits(hist[:, :, :12], feats[:2], sizes[:2], params), LM.best_splits(hist[:, :, 12:], feats[2:], sizes[2:], params)])
+    assert np.isfinite(whole[0]).all()
+    assert (shares[shares[:, 0].argmax(axis=0), :, np.arange(4)].T == whole).all()
+    none = LM.best_splits(np.zeros((3, 4, 0)), feats[:0], sizes[:0], params)
+    assert none.shape == whole.shape and np.isneginf(none[0]).all()
