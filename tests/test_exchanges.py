@@ -156,8 +156,8 @@ def test_a_stream_moves_new_rows_as_they_are(spark, tmp_path):
     assert fresh.count() == 6
 
 
-def test_a_larger_log_gets_more_tasks(spark, tmp_path, monkeypatch):
-    """Rows per task stay alike, however many rows there are."""
+def larger_log(spark, tmp_path, monkeypatch):
+    """A log of 6000 rows, half of them copies, where 100 rows count as enough for a task, and a list of the most rows that a task has got."""
     log = spark.range(6000).selectExpr("id % 1000 as srch_id", "id % 3000 as prop_id", "cast(1 + id % 30 as int) as position", "cast(id % 2 as int) as click_bool", "1 as random_bool")
     log.write.parquet(str(tmp_path / "search_impressions.parquet"))
     monkeypatch.setattr(TB, "ROWS_PER_TASK", 100)
@@ -170,6 +170,19 @@ def test_a_larger_log_gets_more_tasks(spark, tmp_path, monkeypatch):
         return out
 
     monkeypatch.setattr(TB, "staged", staged)
-    found = bias.mean_weight_by_position(spark, str(tmp_path)).collect()
+    return str(tmp_path), most
+
+
+def test_a_larger_log_gets_more_tasks(spark, tmp_path, monkeypatch):
+    """Rows per task stay alike, however many rows there are."""
+    folder, most = larger_log(spark, tmp_path, monkeypatch)
+    found = bias.mean_weight_by_position(spark, folder).collect()
     assert sum(r["rows"] for r in found) == 3000
     assert len(most) == 1 and most[0] <= 200
+
+
+def test_hotel_click_rates_of_a_larger_log_get_more_tasks(spark, tmp_path, monkeypatch):
+    folder, most = larger_log(spark, tmp_path, monkeypatch)
+    found = bias.debiased_property_ctr(spark, folder, min_rows=1).collect()
+    assert sum(r["impressions"] for r in found) == 3000
+    assert len(most) == 1 and most[0] <= 200
